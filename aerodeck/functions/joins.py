@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts to sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast by ``sized_broadcast``.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is checked to be small.
+
+    Larger sides are returned unchanged, so the join falls back to a shuffle
+    (sort-merge or shuffled hash) chosen by the planner and adaptive execution.
+    """
+    return F.broadcast(df) if fits(df, max_rows) else df
