@@ -93,15 +93,17 @@ def flight_candidates(flights: DataFrame) -> DataFrame:
     return flights.filter(F.col("Flight_ID").isNotNull())
 
 
-def first_flight_per_id(flights: DataFrame) -> DataFrame:
+def first_flight_per_id(flights: DataFrame, provenance: bool = False) -> DataFrame:
     """The Flight table: per Flight_ID the earliest message (publish_time, then msg_id).
 
     An aggregate (not a window) so a Flight_ID carried by a large share of
-    messages is reduced map-side before the shuffle.
+    messages is reduced map-side before the shuffle. ``provenance`` keeps the
+    winning message's ``publish_time`` and ``msg_id``.
     """
     w = F.min(F.struct("publish_time", "msg_id", *FLIGHT_FIELDS[1:])).alias("w")
+    extra = [F.col("w.publish_time").alias("publish_time"), F.col("w.msg_id").alias("msg_id")] if provenance else []
     return flight_candidates(flights).groupBy("Flight_ID").agg(w).select(
-        "Flight_ID", *[F.col("w")[c].alias(c) for c in FLIGHT_FIELDS[1:]]
+        "Flight_ID", *[F.col("w")[c].alias(c) for c in FLIGHT_FIELDS[1:]], *extra
     )
 
 
