@@ -62,7 +62,7 @@ def value_ignoring_case(payload: Column, keys: Column, exact: Column, name: str)
     """
     other = key_ignoring_case(keys, name)
     return F.when(has_key(keys, name), exact).when(
-        other.isNotNull(), F.get_json_object(payload, F.concat(F.lit("$."), other))
+        other.isNotNull(), F.call_function("get_json_object", payload, F.concat(F.lit("$."), other))
     )
 
 

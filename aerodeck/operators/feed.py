@@ -70,11 +70,11 @@ def flight_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ticket_messages(parsed: DataFrame) -> DataFrame:
+def ticket_messages(parsed: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Every ticket-routed message decoded, with the seat as an integer.
 
     ``seat_invalid`` marks a present, non-null seat that is not a whole
-    number in the 32-bit range.
+    number in the 32-bit range. ``keep_payload`` adds the raw payload.
     """
     m = F.col("m")
     seat = J.seat_number(F.col("payload"), m["Seat_No"])
@@ -86,6 +86,7 @@ def ticket_messages(parsed: DataFrame) -> DataFrame:
         seat.alias("Seat_No"),
         (m["Seat_No"].isNotNull() & seat.isNull()).alias("seat_invalid"),
         m["Flight_ID"].alias("Flight_ID"),
+        *(["payload"] if keep_payload else []),
     )
 
 

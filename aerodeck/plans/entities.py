@@ -202,3 +202,77 @@ def non_null_counts_airports(spark, root):
 
 def non_null_counts_people(spark, root):
     return dim.non_null_counts(read_input(spark, root, "people"), [f.name for f in schemas.PEOPLE.fields])
+
+
+# ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
+CLEAN_AIRPORT_CODES_SQL = """
+SELECT type, name, iso_country, iata_code FROM airport_list
+WHERE type = 'large_airport' AND iata_code IS NOT NULL AND iata_code <> '0'
+"""
+
+RUNWAY_COUNTS_SQL = f"""
+WITH c AS ({CLEAN_AIRPORT_CODES_SQL}),
+n AS (SELECT airport_ref, count(*) AS runway_count FROM runway_list WHERE airport_ref IS NOT NULL GROUP BY airport_ref)
+SELECT c.iata_code, CAST(n.runway_count AS INTEGER) AS runway_count
+FROM c JOIN airport_list a ON a.iata_code = c.iata_code LEFT JOIN n ON n.airport_ref = a.id
+"""
+
+AIRPORT_TABLE_SQL = f"""
+WITH c AS ({CLEAN_AIRPORT_CODES_SQL}), r AS ({RUNWAY_COUNTS_SQL})
+SELECT c.iata_code AS Airport_Code, c.name AS Airport_Name, c.iso_country AS Country,
+       r.runway_count AS Runway_Count, 'TBD' AS Timezone
+FROM c JOIN r ON c.iata_code = r.iata_code
+"""
+
+CLEAN_COUNTRY_CODES_SQL = "SELECT iso3, country FROM country_codes WHERE iso3 IS NOT NULL"
+
+
+def keyed_load_sql(source: str, key: list[str]) -> str:
+    """Distinct rows of ``source`` whose key is non-null and held by one distinct row."""
+    k = ", ".join(key)
+    nn = " AND ".join(f"{c} IS NOT NULL" for c in key)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM ({source}) s WHERE {nn}),
+k AS (SELECT {k} FROM d GROUP BY {k} HAVING count(*) = 1)
+SELECT d.* FROM d SEMI JOIN k USING ({k})
+"""
+
+
+AIRLINE_TABLE_SQL = keyed_load_sql("SELECT Airline_Name, CAST(Aircraft_Count AS INTEGER) AS Aircraft_Count FROM airlines", ["Airline_Name"])
+AIRPLANE_MODEL_TABLE_SQL = keyed_load_sql(
+    "SELECT iata_code AS IATA_Code, model AS Model_ID, CAST(passenger_capacity AS INTEGER) AS seats_qty, "
+    "CAST(crew AS INTEGER) AS crew_seats_qty FROM airplane_models", ["Model_ID"])
+AIRCRAFT_TABLE_SQL = keyed_load_sql("SELECT Aircraft_ID, Airline_Name, Model_ID, Manufactured_Date FROM aircraft", ["Aircraft_ID"])
+PEOPLE_TABLE_SQL = keyed_load_sql("SELECT First_Name, Last_Name, DOB, Citizenship, Passport_No FROM people", ["Passport_No", "Citizenship"])
+STAFF_TABLE_SQL = keyed_load_sql("SELECT Passport_No, Citizenship, CAST(Staff_ID AS BIGINT) AS Staff_ID, Airline_Name FROM staff",
+                                 ["Passport_No", "Citizenship"])
+
+
+def flight_time_sql(col: str) -> str:
+    """DuckDB form of the accepted flight time texts."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?|T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})') "
+        f"THEN try_strptime(replace({col}, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END"
+    )
+
+
+BATCH_FLIGHTS_TABLE_SQL = f"""
+WITH l AS ({keyed_load_sql(
+    "SELECT Flight_ID, Flight_Status, Aircraft_ID, Destination_Airport AS Destination_airport, "
+    "Departure_Airport AS Departure_airport, Departure_Time, Arrival_Time FROM batch_flights", ["Flight_ID"])})
+SELECT Flight_ID, Flight_Status, Aircraft_ID, Destination_airport, Departure_airport,
+       {flight_time_sql('Departure_Time')} AS Departure_Time, {flight_time_sql('Arrival_Time')} AS Arrival_Time
+FROM l
+"""
+
+DISTINCT_DESTINATION_CODES_SQL = f"SELECT DISTINCT Airport_Code FROM ({AIRPORT_TABLE_SQL}) a WHERE Airport_Code IS NOT NULL AND Airport_Code <> 'SYD'"
+DISTINCT_CITIZENSHIPS_SQL = f"SELECT DISTINCT iso3 FROM ({CLEAN_COUNTRY_CODES_SQL}) c WHERE iso3 IS NOT NULL"
+
+
+def non_null_counts_sql(source: str, columns: list[str]) -> str:
+    parts = [f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) AS rows FROM ({source}) s" for c in columns]
+    return "\nUNION ALL\n".join(parts)
+
+
+NON_NULL_COUNTS_AIRPORTS_SQL = non_null_counts_sql(AIRPORT_TABLE_SQL, ["Airport_Code", "Airport_Name", "Country", "Runway_Count", "Timezone"])
+NON_NULL_COUNTS_PEOPLE_SQL = non_null_counts_sql("SELECT * FROM people", ["First_Name", "Last_Name", "DOB", "Citizenship", "Passport_No"])

@@ -98,3 +98,101 @@ def early_ticket_report(spark: SparkSession, root: str) -> DataFrame:
         .filter("early_tickets > 0")
         .select("Flight_ID", "first_flight", "first_ticket", "early_tickets", "tickets")
     )
+
+
+# ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
+# Distinct messages with routing flags. DuckDB's parser accepts trailing
+# commas, which JSON does not allow, so those are rejected explicitly.
+ROUTED_MESSAGES_SQL = """
+SELECT msg_id, publish_time, payload, is_object, obj,
+       coalesce(list_contains(json_keys(obj), 'Flight_Status'), false) AS to_flights,
+       coalesce(list_contains(json_keys(obj), 'Passport_No'), false) AS to_tickets
+FROM (SELECT *, CASE WHEN is_object THEN payload END AS obj FROM (
+  SELECT msg_id, publish_time, payload,
+         coalesce(CASE WHEN json_valid(payload) AND NOT regexp_matches(payload, ',\s*[}\]]')
+                       THEN json_type(payload) = 'OBJECT' END, false) AS is_object
+  FROM (SELECT msg_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload
+        FROM flight_feed GROUP BY msg_id) d
+) o) v
+"""
+
+ROUTE_FEED_MESSAGES_SQL = f"SELECT msg_id, is_object, to_flights, to_tickets FROM ({ROUTED_MESSAGES_SQL}) r"
+
+
+def _time(field: str) -> str:
+    t = f"(obj->>'$.{field}')"
+    return (
+        f"CASE WHEN json_type(obj, '$.{field}') = 'VARCHAR' AND regexp_full_match({t}, "
+        f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?|T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})') "
+        f"THEN try_strptime(replace({t}, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END"
+    )
+
+
+DECODE_FLIGHT_MESSAGES_SQL = f"""
+SELECT msg_id, publish_time,
+       obj->>'$.Flight_ID' AS Flight_ID, obj->>'$.Flight_Status' AS Flight_Status,
+       obj->>'$.Aircraft_ID' AS Aircraft_ID, obj->>'$.Destination_airport' AS Destination_airport,
+       obj->>'$.Departure_airport' AS Departure_airport,
+       {_time('Departure_Time')} AS Departure_Time, {_time('Arrival_Time')} AS Arrival_Time
+FROM ({ROUTED_MESSAGES_SQL}) r WHERE to_flights
+"""
+
+_SEAT_TEXT = "(obj->>'$.Seat_No')"
+_SEAT_SQL = f"""CASE
+  WHEN json_type(obj, '$.Seat_No') IN ('BIGINT', 'UBIGINT') AND TRY_CAST({_SEAT_TEXT} AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+    THEN CAST({_SEAT_TEXT} AS INTEGER)
+  WHEN json_type(obj, '$.Seat_No') = 'VARCHAR' AND regexp_full_match({_SEAT_TEXT}, '[0-9]+')
+       AND TRY_CAST({_SEAT_TEXT} AS HUGEINT) <= 2147483647
+    THEN CAST({_SEAT_TEXT} AS INTEGER)
+END"""
+
+DECODE_TICKET_MESSAGES_SQL = f"""
+SELECT msg_id, publish_time, obj->>'$.Passport_No' AS Passport_No, obj->>'$.Citizenship' AS Citizenship,
+       {_SEAT_SQL} AS Seat_No,
+       ({_SEAT_TEXT} IS NOT NULL AND ({_SEAT_SQL}) IS NULL) AS seat_invalid,
+       obj->>'$.Flight_ID' AS Flight_ID
+FROM ({ROUTED_MESSAGES_SQL}) r WHERE to_tickets
+"""
+
+FLIGHT_TABLE_SQL = f"""
+SELECT Flight_ID, arg_min(struct_pack(Flight_Status, Aircraft_ID, Destination_airport, Departure_airport,
+                                      Departure_Time, Arrival_Time), (publish_time, msg_id)) AS w
+FROM ({DECODE_FLIGHT_MESSAGES_SQL}) f WHERE Flight_ID IS NOT NULL GROUP BY Flight_ID
+"""
+
+INGEST_FEED_FLIGHTS_SQL = f"""
+SELECT Flight_ID, w.Flight_Status AS Flight_Status, w.Aircraft_ID AS Aircraft_ID,
+       w.Destination_airport AS Destination_airport, w.Departure_airport AS Departure_airport,
+       w.Departure_Time AS Departure_Time, w.Arrival_Time AS Arrival_Time
+FROM ({FLIGHT_TABLE_SQL}) t
+"""
+
+INGEST_FEED_TICKETS_SQL = f"""
+SELECT DISTINCT Passport_No, Citizenship, Seat_No, Flight_ID FROM ({DECODE_TICKET_MESSAGES_SQL}) t
+WHERE Passport_No IS NOT NULL AND Citizenship IS NOT NULL AND Seat_No IS NOT NULL AND Flight_ID IS NOT NULL
+  AND NOT seat_invalid
+"""
+
+FLIGHT_BOARD_SQL = f"""
+SELECT DISTINCT Flight_ID, Flight_Status, Destination_airport AS Destination_Airport,
+       Departure_airport AS Departure_Airport, Departure_Time, Arrival_Time, Aircraft_ID
+FROM ({INGEST_FEED_FLIGHTS_SQL}) f
+"""
+
+INGEST_FEED_REJECTS_SQL = f"""
+SELECT msg_id, publish_time, NULL::VARCHAR AS route, 'not_json_object' AS reason, payload FROM ({ROUTED_MESSAGES_SQL}) r WHERE NOT is_object
+UNION ALL
+SELECT msg_id, publish_time, NULL, 'no_route', payload FROM ({ROUTED_MESSAGES_SQL}) r WHERE is_object AND NOT to_flights AND NOT to_tickets
+UNION ALL
+SELECT msg_id, publish_time, 'flight', 'missing_flight_id', payload FROM ({ROUTED_MESSAGES_SQL}) r
+WHERE to_flights AND (obj->>'$.Flight_ID') IS NULL
+UNION ALL
+SELECT msg_id, publish_time, 'ticket',
+       CASE WHEN (obj->>'$.Passport_No') IS NULL OR (obj->>'$.Citizenship') IS NULL
+                 OR (obj->>'$.Seat_No') IS NULL OR (obj->>'$.Flight_ID') IS NULL THEN 'missing_field'
+            WHEN ({_SEAT_SQL}) IS NULL THEN 'bad_seat' END,
+       payload
+FROM ({ROUTED_MESSAGES_SQL}) r
+WHERE to_tickets AND ((obj->>'$.Passport_No') IS NULL OR (obj->>'$.Citizenship') IS NULL
+                      OR (obj->>'$.Seat_No') IS NULL OR (obj->>'$.Flight_ID') IS NULL OR ({_SEAT_SQL}) IS NULL)
+"""
