@@ -103,7 +103,7 @@ def early_ticket_report(spark: SparkSession, root: str) -> DataFrame:
 # ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
 # Distinct messages with routing flags. DuckDB's parser accepts trailing
 # commas, which JSON does not allow, so those are rejected explicitly.
-ROUTED_MESSAGES_SQL = """
+ROUTED_MESSAGES_SQL = r"""
 SELECT msg_id, publish_time, payload, is_object, obj,
        coalesce(list_contains(json_keys(obj), 'Flight_Status'), false) AS to_flights,
        coalesce(list_contains(json_keys(obj), 'Passport_No'), false) AS to_tickets

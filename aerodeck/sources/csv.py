@@ -11,17 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Options that make a written CSV read back unchanged: empty strings stay
-# empty (quoted) and nulls stay null (unquoted empty field).
-_ROUND_TRIP = {
+# Options that make a written CSV read back unchanged. Spark's reader cannot
+# tell an unquoted empty field from a quoted one when both mean "empty", so
+# nulls are written as the marker \N and empty strings as "".
+NULL_MARK = "\\N"
+_WRITE = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARK,
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+}
+_READ = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": NULL_MARK,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
 }
 
@@ -35,16 +46,15 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = True) -> None:
     """
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("overwrite")
-    for k, v in _ROUND_TRIP.items():
-        if k not in ("multiLine",):
-            writer = writer.option(k, v)
+    for k, v in _WRITE.items():
+        writer = writer.option(k, v)
     writer.csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Read a CSV with a header; a declared schema skips type inference."""
     reader = spark.read
-    for k, v in _ROUND_TRIP.items():
+    for k, v in _READ.items():
         reader = reader.option(k, v)
     reader = reader.option("encoding", encoding)
     if schema is None:
