@@ -2,10 +2,12 @@
 
 Routing is decided by the *presence* of a key, which ``from_json`` cannot
 show (a missing key and a JSON null both give null), so the key list comes
-from ``json_object_keys``. A payload counts as one JSON object only when,
-wrapped in ``[...]``, it parses as an array of exactly one element and its
-first value is an object: this rejects trailing text and concatenated
-objects, which the lenient object parser would accept.
+from ``json_object_keys``. Whether a payload is exactly one JSON object is
+decided by two cheap checks: a strict ``from_json`` (no single quotes, with
+a corrupt-record field that catches malformed text and non-object values)
+and ``json_array_length`` of the payload wrapped in ``[...]``, which must be
+1 and so rejects trailing text and concatenated objects. The field values
+come from the same strict ``from_json``.
 
 Field values are decoded as text: a JSON string as is, a number as its
 JSON text, ``null`` or a missing key as null. Duplicate keys keep the last
@@ -20,6 +22,8 @@ from pyspark.sql import types as T
 
 # Strict JSON: no single quotes, no comments, no leading zeros.
 STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+BAD = "_malformed"
+STRICT_WITH_BAD = {**STRICT, "columnNameOfCorruptRecord": BAD}
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -34,10 +38,13 @@ def object_keys(payload: Column) -> Column:
     return F.json_object_keys(payload)
 
 
-def is_single_object(payload: Column, keys: Column) -> Column:
-    """True when the payload is exactly one JSON object (blanks allowed around it)."""
-    wrapped = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(T.StringType()), STRICT)
-    return F.coalesce(keys.isNotNull() & (F.size(wrapped) == 1), F.lit(False))
+def is_single_object(payload: Column, decoded: Column) -> Column:
+    """True when the payload is exactly one JSON object (blanks allowed around it).
+
+    ``decoded`` is ``decode_text_fields`` of the payload.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.coalesce(decoded.isNotNull() & decoded[BAD].isNull() & one, F.lit(False))
 
 
 def has_key(keys: Column, key: str) -> Column:
@@ -45,8 +52,11 @@ def has_key(keys: Column, key: str) -> Column:
 
 
 def decode_text_fields(payload: Column, fields: list[str]) -> Column:
-    """A struct of the named fields, each decoded as text."""
-    return F.from_json(payload, text_schema(fields), STRICT)
+    """A struct of the named fields, each decoded as text, plus the corrupt-record field.
+
+    Use the fields only where ``is_single_object`` holds.
+    """
+    return F.from_json(payload, text_schema([*fields, BAD]), STRICT_WITH_BAD)
 
 
 def key_ignoring_case(keys: Column, name: str) -> Column:

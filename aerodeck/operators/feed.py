@@ -33,8 +33,16 @@ TICKET_ROUTE_KEY = "Passport_No"
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per ``msg_id``; redelivered copies collapse."""
-    return feed.dropDuplicates(["msg_id"])
+    """One row per ``msg_id``; redelivered copies collapse.
+
+    A redelivery repeats the whole row, so distinct rows are distinct
+    messages. ``distinct`` is a hash aggregate without buffers (``dropDuplicates``
+    would keep first-value buffers for the text columns and fall back to a
+    sort). Redeliveries are rare, so the feed is hash-partitioned on
+    ``msg_id`` without a map-side partial aggregate; that partitioning already
+    satisfies the aggregate, so it is the only shuffle.
+    """
+    return feed.select("msg_id", "publish_time", "payload").repartition("msg_id").distinct()
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -42,14 +50,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``m`` is null unless the payload is exactly one JSON object.
     """
-    keys = J.object_keys(F.col("payload"))
-    parsed = messages.withColumn("keys", keys)
-    obj = J.is_single_object(F.col("payload"), F.col("keys"))
+    decoded = messages.withColumn("m", J.decode_text_fields(F.col("payload"), TEXT_FIELDS))
+    obj = decoded.withColumn("is_object", J.is_single_object(F.col("payload"), F.col("m")))
+    keys = F.when(F.col("is_object"), J.object_keys(F.col("payload")))
     return (
-        parsed.withColumn("is_object", obj)
+        obj.withColumn("keys", keys)
         .withColumn("to_flights", F.col("is_object") & J.has_key(F.col("keys"), FLIGHT_ROUTE_KEY))
         .withColumn("to_tickets", F.col("is_object") & J.has_key(F.col("keys"), TICKET_ROUTE_KEY))
-        .withColumn("m", F.when(F.col("is_object"), J.decode_text_fields(F.col("payload"), TEXT_FIELDS)))
+        .withColumn("m", F.when(F.col("is_object"), F.col("m")))
     )
 
 

@@ -42,16 +42,29 @@ def check_airport_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- foreign keys ---------------------------------------------------------------
-def _fk_inputs(spark: SparkSession, root: str, constraint: str):
-    """(child, parent, child columns, parent columns) for one foreign key."""
-    f = None
-    child_table, child_cols, parent_table, parent_cols = schemas.FOREIGN_KEYS[constraint]
-
-    def table(name, as_child):
-        nonlocal f
+class _Tables:
+    """The parent and child tables of the foreign keys, built once per job.
+
+    One shared feed plan means every constraint that needs the Flight or
+    Ticket table reuses the same shuffle by ``msg_id``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._feed = None
+        self._cache: dict[tuple[str, bool], DataFrame] = {}
+
+    def get(self, name: str, as_child: bool) -> DataFrame:
+        key = (name, as_child and name == "Staff")
+        if key not in self._cache:
+            self._cache[key] = self._build(name, as_child)
+        return self._cache[key]
+
+    def _build(self, name: str, as_child: bool) -> DataFrame:
+        spark, root = self.spark, self.root
         if name in ("Flight", "Ticket"):
-            f = f or feed(spark, root)
-            return f.flights if name == "Flight" else f.tickets
+            self._feed = self._feed or feed(spark, root)
+            return self._feed.flights if name == "Flight" else self._feed.tickets
         if name == "Staff" and as_child:
             return read_input(spark, root, "staff")
         if name == "Airport":
@@ -61,13 +74,17 @@ def _fk_inputs(spark: SparkSession, root: str, constraint: str):
             "People": E.people, "Staff": E.staff,
         }[name](spark, root)
 
-    return table(child_table, True), table(parent_table, False), child_cols, parent_cols
+    def inputs(self, constraint: str):
+        """(child, parent, child columns, parent columns) for one foreign key."""
+        child_table, child_cols, parent_table, parent_cols = schemas.FOREIGN_KEYS[constraint]
+        return self.get(child_table, True), self.get(parent_table, False), child_cols, parent_cols
 
 
 def _orphans(spark, root, constraints, keep, value_of):
     frames = []
+    tables = _Tables(spark, root)
     for c in constraints:
-        child, parent, ccols, pcols = _fk_inputs(spark, root, c)
+        child, parent, ccols, pcols = tables.inputs(c)
         frames.append(Q.orphan_report(child, parent, ccols, pcols, c, keep, value_of(c, ccols)))
     return Q.unions(frames)
 
@@ -100,8 +117,9 @@ def orphan_staff_refs(spark, root):
 def foreign_key_summary(spark, root):
     """Checked, null and orphaned reference counts for each of the nine foreign keys."""
     frames = []
+    tables = _Tables(spark, root)
     for c in schemas.FOREIGN_KEYS:
-        child, parent, ccols, pcols = _fk_inputs(spark, root, c)
+        child, parent, ccols, pcols = tables.inputs(c)
         frames.append(Q.reference_counts(child, parent, ccols, pcols, c))
     return Q.unions(frames)
 

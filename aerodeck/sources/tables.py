@@ -24,8 +24,9 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_input(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one raw input table with its declared schema.
 
-    The folder is watched for files named ``<name>.parquet`` (or files inside a
-    folder of that name), so new deliveries become new micro-batches.
+    The folder is watched for files named ``<name>.parquet``, or for files
+    anywhere below a folder of that name, so new deliveries become new
+    micro-batches.
     """
     reader = spark.readStream.schema(RAW[name])
     if max_files_per_trigger:
@@ -34,5 +35,5 @@ def stream_input(spark: SparkSession, root: str, name: str, max_files_per_trigge
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
