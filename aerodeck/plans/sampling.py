@@ -11,6 +11,7 @@ from aerodeck.plans import entities as E
 from aerodeck.plans import reports as RP
 from aerodeck.plans.feed import feed
 from aerodeck.sources.tables import read_input
+from aerodeck.sources.warehouse import stage
 
 DEFAULT_SEED = 42
 PEOPLE_KEY = ["Passport_No", "Citizenship"]
@@ -19,7 +20,7 @@ PEOPLE_KEY = ["Passport_No", "Citizenship"]
 def number_seats(spark: SparkSession, root: str) -> DataFrame:
     """Seats 1..n per flight for its distinct bookings, ordered by passport then citizenship."""
     bookings = feed(spark, root).tickets.select("Flight_ID", "Passport_No", "Citizenship").distinct()
-    seated = number_rows(bookings, ["Flight_ID"], PEOPLE_KEY, out="seat")
+    seated = number_rows(stage(spark, bookings, "bookings"), ["Flight_ID"], PEOPLE_KEY, out="seat")
     return seated.select("Flight_ID", "Passport_No", "Citizenship", F.col("seat").cast("int").alias("seat"))
 
 

@@ -60,3 +60,17 @@ def read_table(spark: SparkSession, location: str, table: str, schema: T.StructT
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(location, table))
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared checkpoint folder and read it back.
+
+    Cuts the lineage before operators that scan their input more than once
+    (range partitioning samples it first), so upstream work runs once and a
+    lost executor recomputes from the written files.
+    """
+    from aerodeck.config import run_dir
+
+    path = f"{run_dir(spark, 'stage')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
