@@ -196,3 +196,73 @@ FROM ({ROUTED_MESSAGES_SQL}) r
 WHERE to_tickets AND ((obj->>'$.Passport_No') IS NULL OR (obj->>'$.Citizenship') IS NULL
                       OR (obj->>'$.Seat_No') IS NULL OR (obj->>'$.Flight_ID') IS NULL OR ({_SEAT_SQL}) IS NULL)
 """
+
+NORMALIZE_FLIGHT_TIMES_SQL = f"""
+SELECT msg_id, field, raw, ts,
+       strftime(ts, '%Y-%m-%d %H:%M') AS minute_text, strftime(ts, '%Y-%m-%d %H:%M:%S') AS second_text,
+       strftime(ts, '%Y-%m-%dT%H:%M:%S') AS iso_text, strftime(ts, '%Y-%m-%d') AS date_text,
+       strftime(ts, '%B ') || CAST(day(ts) AS VARCHAR) || strftime(ts, ', %Y') AS display_date
+FROM (
+  SELECT msg_id, 'Departure_Time' AS field, obj->>'$.Departure_Time' AS raw, {_time('Departure_Time')} AS ts
+  FROM ({ROUTED_MESSAGES_SQL}) r WHERE to_flights
+  UNION ALL
+  SELECT msg_id, 'Arrival_Time', obj->>'$.Arrival_Time', {_time('Arrival_Time')} FROM ({ROUTED_MESSAGES_SQL}) r WHERE to_flights
+) t
+"""
+
+FLIGHT_CURRENT_STATUS_SQL = f"""
+SELECT Flight_ID, v.Flight_Status AS Flight_Status, v.Aircraft_ID AS Aircraft_ID, v.Destination_airport AS Destination_airport,
+       v.Departure_airport AS Departure_airport, v.Departure_Time AS Departure_Time, v.Arrival_Time AS Arrival_Time,
+       first_seen, v.publish_time AS last_update, updates
+FROM (
+  SELECT Flight_ID, arg_max(struct_pack(Flight_Status, Aircraft_ID, Destination_airport, Departure_airport, Departure_Time,
+                                        Arrival_Time, publish_time), (publish_time, msg_id)) AS v,
+         min(publish_time) AS first_seen, count(DISTINCT msg_id) AS updates
+  FROM ({DECODE_FLIGHT_MESSAGES_SQL}) f WHERE Flight_ID IS NOT NULL GROUP BY Flight_ID
+) g
+"""
+
+EARLY_TICKET_REPORT_SQL = f"""
+WITH f AS (SELECT Flight_ID, min(publish_time) AS first_flight FROM ({DECODE_FLIGHT_MESSAGES_SQL}) m
+           WHERE Flight_ID IS NOT NULL GROUP BY Flight_ID),
+t AS (SELECT Flight_ID, msg_id, publish_time FROM ({DECODE_TICKET_MESSAGES_SQL}) m WHERE Flight_ID IS NOT NULL)
+SELECT f.Flight_ID, f.first_flight, min(t.publish_time) AS first_ticket,
+       count(*) FILTER (WHERE t.publish_time < f.first_flight) AS early_tickets, count(*) AS tickets
+FROM f JOIN t ON f.Flight_ID = t.Flight_ID GROUP BY f.Flight_ID, f.first_flight
+HAVING count(*) FILTER (WHERE t.publish_time < f.first_flight) > 0
+"""
+
+WAREHOUSE_FLIGHTS_DAILY_SQL = f"""
+SELECT msg_id, Flight_ID, Flight_Status, Aircraft_ID, Destination_airport, Departure_airport, Departure_Time, Arrival_Time,
+       CAST(publish_time AS DATE) AS ingest_date
+FROM ({DECODE_FLIGHT_MESSAGES_SQL}) f
+"""
+
+WAREHOUSE_TICKETS_SQL = f"SELECT msg_id, Passport_No, Citizenship, Seat_No, Flight_ID FROM ({DECODE_TICKET_MESSAGES_SQL}) t"
+
+INGEST_FEED_ORDERED_TICKETS_SQL = f"""
+SELECT * FROM ({INGEST_FEED_TICKETS_SQL}) t WHERE Flight_ID IN (SELECT Flight_ID FROM ({INGEST_FEED_FLIGHTS_SQL}) f)
+"""
+
+DEDUP_FEED_STREAM_SQL = "SELECT DISTINCT msg_id, publish_time, payload FROM flight_feed"
+
+FEED_VOLUME_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', publish_time) AS hour_start, count(*) AS messages,
+       count(*) FILTER (WHERE to_flights) AS flight_messages, count(*) FILTER (WHERE to_tickets) AS ticket_messages,
+       count(*) FILTER (WHERE NOT to_flights AND NOT to_tickets) AS other_messages
+FROM ({ROUTED_MESSAGES_SQL}) r GROUP BY 1
+"""
+
+STREAM_FEED_METRICS_SQL = f"""
+WITH r AS ({ROUTED_MESSAGES_SQL})
+SELECT 'delivered_rows' AS metric, (SELECT count(*) FROM flight_feed) AS value
+UNION ALL SELECT 'messages', count(*) FROM r
+UNION ALL SELECT 'not_json_object', count(*) FILTER (WHERE NOT is_object) FROM r
+UNION ALL SELECT 'flight_routed', count(*) FILTER (WHERE to_flights) FROM r
+UNION ALL SELECT 'ticket_routed', count(*) FILTER (WHERE to_tickets) FROM r
+UNION ALL SELECT 'both_routed', count(*) FILTER (WHERE to_flights AND to_tickets) FROM r
+UNION ALL SELECT 'no_route', count(*) FILTER (WHERE is_object AND NOT to_flights AND NOT to_tickets) FROM r
+UNION ALL SELECT 'flights_landed', count(*) FROM ({INGEST_FEED_FLIGHTS_SQL}) f
+UNION ALL SELECT 'tickets_landed', count(*) FROM ({INGEST_FEED_TICKETS_SQL}) t
+UNION ALL SELECT 'rejected', count(*) FROM ({INGEST_FEED_REJECTS_SQL}) j
+"""

@@ -210,3 +210,172 @@ def non_null_counts_feed_flights(spark, root):
     from aerodeck.operators.feed import FLIGHT_FIELDS
 
     return non_null_counts(feed(spark, root).flight_messages, FLIGHT_FIELDS)
+
+
+# ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
+from aerodeck.plans.entities import (  # noqa: E402
+    AIRCRAFT_TABLE_SQL, AIRLINE_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, AIRPORT_TABLE_SQL, PEOPLE_TABLE_SQL,
+    STAFF_TABLE_SQL,
+)
+from aerodeck.plans.feed import (  # noqa: E402
+    DECODE_FLIGHT_MESSAGES_SQL, DECODE_TICKET_MESSAGES_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL,
+)
+
+
+def _reasons_sql(rules: list[tuple[str, bool, int | None]]) -> str:
+    parts = []
+    for name, not_null, width in rules:
+        if not_null:
+            parts.append(f"CASE WHEN {name} IS NULL THEN '{name}:null' END")
+        if width is not None:
+            parts.append(f"CASE WHEN length({name}) > {width} THEN '{name}:too_long' END")
+    return f"list_filter([{', '.join(parts)}], lambda x: x IS NOT NULL)"
+
+
+def _check_sql(source: str, rules, keep: str) -> str:
+    return f"SELECT {keep}, reasons FROM (SELECT {keep}, {_reasons_sql(rules)} AS reasons FROM ({source}) s) r WHERE len(reasons) > 0"
+
+
+CHECK_FLIGHT_COLUMNS_SQL = _check_sql(DECODE_FLIGHT_MESSAGES_SQL, [
+    ("Flight_ID", True, 255), ("Flight_Status", False, 10), ("Aircraft_ID", False, 255),
+    ("Destination_airport", False, 3), ("Departure_airport", False, 3)], "msg_id")
+CHECK_TICKET_COLUMNS_SQL = _check_sql(DECODE_TICKET_MESSAGES_SQL, [
+    ("Passport_No", True, 255), ("Citizenship", True, 3), ("Seat_No", True, None), ("Flight_ID", True, 255)], "msg_id")
+CHECK_PEOPLE_COLUMNS_SQL = _check_sql("SELECT * FROM people", [
+    ("First_Name", False, 255), ("Last_Name", False, 255), ("Citizenship", True, 3), ("Passport_No", True, 255)],
+    "Passport_No, Citizenship")
+CHECK_AIRPORT_COLUMNS_SQL = _check_sql(AIRPORT_TABLE_SQL, [
+    ("Airport_Code", True, 3), ("Airport_Name", False, 255), ("Country", False, 3), ("Timezone", False, 3)], "Airport_Code")
+
+ORPHAN_AIRCRAFT_REFS_SQL = f"""
+WITH a AS ({AIRCRAFT_TABLE_SQL}), l AS ({AIRLINE_TABLE_SQL}), m AS ({AIRPLANE_MODEL_TABLE_SQL})
+SELECT Aircraft_ID, 'Aircraft_ibfk_1' AS constraint_name, Airline_Name AS value FROM a
+WHERE Airline_Name IS NOT NULL AND Airline_Name NOT IN (SELECT Airline_Name FROM l)
+UNION ALL
+SELECT Aircraft_ID, 'Aircraft_ibfk_2', Model_ID FROM a
+WHERE Model_ID IS NOT NULL AND Model_ID NOT IN (SELECT Model_ID FROM m)
+"""
+
+ORPHAN_FLIGHT_REFS_SQL = f"""
+WITH f AS ({INGEST_FEED_FLIGHTS_SQL}), a AS ({AIRCRAFT_TABLE_SQL}), p AS ({AIRPORT_TABLE_SQL})
+SELECT Flight_ID, 'Flight_ibfk_1' AS constraint_name, Aircraft_ID AS value FROM f
+WHERE Aircraft_ID IS NOT NULL AND Aircraft_ID NOT IN (SELECT Aircraft_ID FROM a)
+UNION ALL
+SELECT Flight_ID, 'Flight_ibfk_2', Destination_airport FROM f
+WHERE Destination_airport IS NOT NULL AND Destination_airport NOT IN (SELECT Airport_Code FROM p WHERE Airport_Code IS NOT NULL)
+UNION ALL
+SELECT Flight_ID, 'Flight_ibfk_3', Departure_airport FROM f
+WHERE Departure_airport IS NOT NULL AND Departure_airport NOT IN (SELECT Airport_Code FROM p WHERE Airport_Code IS NOT NULL)
+"""
+
+ORPHAN_TICKET_REFS_SQL = f"""
+WITH t AS ({INGEST_FEED_TICKETS_SQL}), p AS ({PEOPLE_TABLE_SQL}), f AS ({INGEST_FEED_FLIGHTS_SQL})
+SELECT Passport_No, Citizenship, Seat_No, Flight_ID, 'Ticket_ibfk_1' AS constraint_name FROM t
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.Passport_No = t.Passport_No AND p.Citizenship = t.Citizenship)
+UNION ALL
+SELECT Passport_No, Citizenship, Seat_No, Flight_ID, 'Ticket_ibfk_2' FROM t
+WHERE Flight_ID NOT IN (SELECT Flight_ID FROM f)
+"""
+
+ORPHAN_STAFF_REFS_SQL = f"""
+WITH p AS ({PEOPLE_TABLE_SQL}), l AS ({AIRLINE_TABLE_SQL})
+SELECT Passport_No, Citizenship, Staff_ID, 'Staff_ibfk_1' AS constraint_name, NULL::VARCHAR AS value FROM staff s
+WHERE Passport_No IS NOT NULL AND Citizenship IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.Passport_No = s.Passport_No AND p.Citizenship = s.Citizenship)
+UNION ALL
+SELECT Passport_No, Citizenship, Staff_ID, 'Staff_ibfk_2', Airline_Name FROM staff s
+WHERE Airline_Name IS NOT NULL AND Airline_Name NOT IN (SELECT Airline_Name FROM l)
+"""
+
+
+def _fk_count_sql(name: str, child: str, parent: str, ccols: list[str], pcols: list[str]) -> str:
+    null = " OR ".join(f"c.{c} IS NULL" for c in ccols)
+    match = " AND ".join(f"p.{pc} = c.{cc}" for cc, pc in zip(ccols, pcols))
+    return f"""
+SELECT '{name}' AS constraint_name, count(*) AS child_rows,
+       count(*) FILTER (WHERE {null}) AS null_rows,
+       count(*) FILTER (WHERE NOT ({null}) AND NOT EXISTS (SELECT 1 FROM ({parent}) p WHERE {match})) AS orphan_rows,
+       count(*) FILTER (WHERE NOT ({null}) AND EXISTS (SELECT 1 FROM ({parent}) p WHERE {match})) AS valid_rows
+FROM ({child}) c"""
+
+
+FOREIGN_KEY_SUMMARY_SQL = "\nUNION ALL\n".join([
+    _fk_count_sql("Aircraft_ibfk_1", AIRCRAFT_TABLE_SQL, AIRLINE_TABLE_SQL, ["Airline_Name"], ["Airline_Name"]),
+    _fk_count_sql("Aircraft_ibfk_2", AIRCRAFT_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, ["Model_ID"], ["Model_ID"]),
+    _fk_count_sql("Flight_ibfk_1", INGEST_FEED_FLIGHTS_SQL, AIRCRAFT_TABLE_SQL, ["Aircraft_ID"], ["Aircraft_ID"]),
+    _fk_count_sql("Flight_ibfk_2", INGEST_FEED_FLIGHTS_SQL, AIRPORT_TABLE_SQL, ["Destination_airport"], ["Airport_Code"]),
+    _fk_count_sql("Flight_ibfk_3", INGEST_FEED_FLIGHTS_SQL, AIRPORT_TABLE_SQL, ["Departure_airport"], ["Airport_Code"]),
+    _fk_count_sql("Staff_ibfk_1", "SELECT * FROM staff", PEOPLE_TABLE_SQL, ["Passport_No", "Citizenship"], ["Passport_No", "Citizenship"]),
+    _fk_count_sql("Staff_ibfk_2", "SELECT * FROM staff", AIRLINE_TABLE_SQL, ["Airline_Name"], ["Airline_Name"]),
+    _fk_count_sql("Ticket_ibfk_1", INGEST_FEED_TICKETS_SQL, PEOPLE_TABLE_SQL, ["Passport_No", "Citizenship"], ["Passport_No", "Citizenship"]),
+    _fk_count_sql("Ticket_ibfk_2", INGEST_FEED_TICKETS_SQL, INGEST_FEED_FLIGHTS_SQL, ["Flight_ID"], ["Flight_ID"]),
+])
+
+
+def _key_health_sql(table: str, source: str, key: list[str]) -> str:
+    k = ", ".join(key)
+    null = " OR ".join(f"{c} IS NULL" for c in key)
+    return f"""
+SELECT '{table}' AS table_name, sum(n)::BIGINT AS rows, coalesce(sum(n) FILTER (WHERE is_null), 0)::BIGINT AS null_key_rows,
+       count(*) FILTER (WHERE NOT is_null) AS distinct_keys, count(*) FILTER (WHERE NOT is_null AND n > 1) AS duplicated_keys
+FROM (SELECT {k}, count(*) AS n, bool_or({null}) AS is_null FROM ({source}) s GROUP BY {k}) g"""
+
+
+PRIMARY_KEY_SUMMARY_SQL = "\nUNION ALL\n".join([
+    _key_health_sql("Airline", "SELECT * FROM airlines", ["Airline_Name"]),
+    _key_health_sql("Airplane_Model", "SELECT * FROM airplane_models", ["model"]),
+    _key_health_sql("Aircraft", "SELECT * FROM aircraft", ["Aircraft_ID"]),
+    _key_health_sql("Airport", AIRPORT_TABLE_SQL, ["Airport_Code"]),
+    _key_health_sql("Flight", DECODE_FLIGHT_MESSAGES_SQL, ["Flight_ID"]),
+    _key_health_sql("People", "SELECT * FROM people", ["Passport_No", "Citizenship"]),
+    _key_health_sql("Staff", "SELECT * FROM staff", ["Passport_No", "Citizenship"]),
+    _key_health_sql("Ticket", f"""SELECT * FROM ({DECODE_TICKET_MESSAGES_SQL}) t WHERE Passport_No IS NOT NULL
+        AND Citizenship IS NOT NULL AND Seat_No IS NOT NULL AND Flight_ID IS NOT NULL AND NOT seat_invalid""",
+                    ["Passport_No", "Citizenship", "Seat_No", "Flight_ID"]),
+])
+
+DUPLICATE_PEOPLE_KEYS_SQL = """
+SELECT Passport_No, Citizenship, count(*) AS rows,
+       count(DISTINCT (First_Name, Last_Name, DOB, Citizenship, Passport_No)) AS distinct_rows
+FROM people WHERE Passport_No IS NOT NULL AND Citizenship IS NOT NULL
+GROUP BY Passport_No, Citizenship HAVING count(*) > 1
+"""
+
+DUPLICATE_TICKET_KEYS_SQL = f"""
+SELECT Passport_No, Citizenship, Seat_No, Flight_ID, count(*) AS messages,
+       min(publish_time) AS first_publish, max(publish_time) AS last_publish
+FROM ({DECODE_TICKET_MESSAGES_SQL}) t
+WHERE Passport_No IS NOT NULL AND Citizenship IS NOT NULL AND Seat_No IS NOT NULL AND Flight_ID IS NOT NULL AND NOT seat_invalid
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+DOUBLE_SOLD_SEATS_SQL = f"""
+SELECT Flight_ID, Seat_No, count(DISTINCT (Passport_No, Citizenship)) AS passengers,
+       list_sort(list(DISTINCT Passport_No)) AS passports
+FROM ({INGEST_FEED_TICKETS_SQL}) t GROUP BY Flight_ID, Seat_No HAVING count(DISTINCT (Passport_No, Citizenship)) > 1
+"""
+
+DUPLICATE_FLIGHT_IDS_SQL = f"""
+SELECT Flight_ID, count(*) AS messages,
+       count(DISTINCT (Flight_Status, Aircraft_ID, Destination_airport, Departure_airport, Departure_Time, Arrival_Time)) AS versions,
+       list_sort(list(DISTINCT Flight_Status) FILTER (WHERE Flight_Status IS NOT NULL)) AS statuses
+FROM ({DECODE_FLIGHT_MESSAGES_SQL}) f WHERE Flight_ID IS NOT NULL GROUP BY Flight_ID HAVING count(*) > 1
+"""
+
+FLEET_COUNT_MISMATCH_SQL = f"""
+WITH d AS (SELECT Airline_Name, Aircraft_Count AS declared FROM ({AIRLINE_TABLE_SQL}) l),
+a AS (SELECT Airline_Name, count(*) AS actual FROM ({AIRCRAFT_TABLE_SQL}) x WHERE Airline_Name IS NOT NULL GROUP BY Airline_Name)
+SELECT coalesce(d.Airline_Name, a.Airline_Name) AS Airline_Name, d.declared, coalesce(a.actual, 0) AS actual
+FROM d FULL OUTER JOIN a ON d.Airline_Name = a.Airline_Name
+WHERE d.declared IS DISTINCT FROM coalesce(a.actual, 0)
+"""
+
+DUAL_CITIZENSHIP_PASSPORTS_SQL = f"""
+SELECT Passport_No, list_sort(list(DISTINCT Citizenship)) AS citizenships, count(DISTINCT Citizenship) AS holders
+FROM ({PEOPLE_TABLE_SQL}) p GROUP BY Passport_No HAVING count(DISTINCT Citizenship) > 1
+"""
+
+NON_NULL_COUNTS_FEED_FLIGHTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) AS rows FROM ({DECODE_FLIGHT_MESSAGES_SQL}) f"
+    for c in ["Flight_ID", "Flight_Status", "Aircraft_ID", "Destination_airport", "Departure_airport", "Departure_Time", "Arrival_Time"]
+)

@@ -101,3 +101,124 @@ def check_flight_rules(spark, root):
 
 def flight_duration_quantiles(spark, root):
     return R.duration_quantiles(check_flight_rules(spark, root), feed(spark, root).flights)
+
+
+# ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
+from aerodeck.plans.entities import (  # noqa: E402
+    AIRCRAFT_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, CLEAN_COUNTRY_CODES_SQL, PEOPLE_TABLE_SQL,
+)
+from aerodeck.plans.feed import DECODE_FLIGHT_MESSAGES_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL  # noqa: E402
+
+_F = f"({INGEST_FEED_FLIGHTS_SQL})"
+_T = f"({INGEST_FEED_TICKETS_SQL})"
+
+AIRCRAFT_LOOKUP_SQL = f"""
+SELECT * FROM ({AIRCRAFT_TABLE_SQL}) a WHERE Aircraft_ID IN (SELECT Aircraft_ID FROM {_F} f WHERE Aircraft_ID IS NOT NULL)
+"""
+FLIGHT_MANIFEST_SQL = f"""
+SELECT Flight_ID, Passport_No, Citizenship, Seat_No FROM {_T} t WHERE Flight_ID IN (SELECT Flight_ID FROM {_F} f)
+"""
+PASSENGER_LOOKUP_SQL = f"""
+SELECT Passport_No, arg_min(First_Name, Citizenship) AS First_Name, arg_min(Last_Name, Citizenship) AS Last_Name,
+       arg_min(DOB, Citizenship) AS DOB, min(Citizenship) AS Citizenship
+FROM ({PEOPLE_TABLE_SQL}) p WHERE Passport_No IN (SELECT Passport_No FROM {_T} t) GROUP BY Passport_No
+"""
+AIRCRAFT_CAPACITY_SQL = f"""
+SELECT a.Aircraft_ID, a.Model_ID, m.seats_qty, m.crew_seats_qty
+FROM ({AIRCRAFT_TABLE_SQL}) a LEFT JOIN ({AIRPLANE_MODEL_TABLE_SQL}) m ON a.Model_ID = m.Model_ID
+"""
+PASSENGER_FLIGHT_ROWS_SQL = f"""
+SELECT f.Flight_ID, f.Flight_Status, f.Aircraft_ID, f.Destination_airport, f.Departure_airport, f.Departure_Time,
+       f.Arrival_Time, t.Passport_No, t.Citizenship, t.Seat_No
+FROM {_T} t JOIN {_F} f ON t.Flight_ID = f.Flight_ID
+"""
+PASSENGERS_PER_FLIGHT_SQL = f"""
+WITH t AS (SELECT Flight_ID, count(*) AS tickets, count(DISTINCT (Passport_No, Citizenship)) AS passengers FROM {_T} x GROUP BY Flight_ID),
+c AS ({AIRCRAFT_CAPACITY_SQL})
+SELECT f.Flight_ID, coalesce(t.tickets, 0) AS tickets, coalesce(t.passengers, 0) AS passengers, c.seats_qty AS capacity,
+       CASE WHEN c.seats_qty <> 0 THEN coalesce(t.tickets, 0) / c.seats_qty END::DOUBLE AS load_factor
+FROM {_F} f LEFT JOIN t ON f.Flight_ID = t.Flight_ID LEFT JOIN c ON f.Aircraft_ID = c.Aircraft_ID
+"""
+FLIGHTS_WITHOUT_TICKETS_SQL = f"""
+SELECT Flight_ID, Flight_Status FROM {_F} f WHERE Flight_ID NOT IN (SELECT Flight_ID FROM {_T} t)
+"""
+AIRLINE_PASSENGER_TOTALS_SQL = f"""
+WITH fl AS (SELECT f.Flight_ID, a.Airline_Name FROM {_F} f LEFT JOIN ({AIRCRAFT_TABLE_SQL}) a ON f.Aircraft_ID = a.Aircraft_ID),
+tk AS (SELECT fl.Airline_Name, t.Passport_No, t.Citizenship FROM {_T} t JOIN fl ON t.Flight_ID = fl.Flight_ID)
+SELECT g.Airline_Name, g.flights, coalesce(p.tickets, 0) AS tickets, coalesce(p.passengers, 0) AS passengers
+FROM (SELECT Airline_Name, count(*) AS flights FROM fl GROUP BY Airline_Name) g
+LEFT JOIN (SELECT Airline_Name, count(*) AS tickets, count(DISTINCT (Passport_No, Citizenship)) AS passengers
+           FROM tk GROUP BY Airline_Name) p ON g.Airline_Name IS NOT DISTINCT FROM p.Airline_Name
+"""
+AIRPORT_DAILY_TRAFFIC_SQL = f"""
+SELECT airport, day, sum(d)::BIGINT AS departures, sum(a)::BIGINT AS arrivals FROM (
+  SELECT Departure_airport AS airport, CAST(Departure_Time AS DATE) AS day, 1 AS d, 0 AS a FROM {_F} f
+  UNION ALL
+  SELECT Destination_airport, CAST(Arrival_Time AS DATE), 0, 1 FROM {_F} f
+) u WHERE airport IS NOT NULL AND day IS NOT NULL GROUP BY airport, day
+"""
+ROUTE_FLIGHT_COUNTS_SQL = f"""
+SELECT Departure_airport, Destination_airport, Flight_Status, count(*) AS flights FROM {_F} f GROUP BY ALL
+"""
+PASSENGER_ITINERARIES_SQL = f"""
+SELECT Passport_No, Citizenship, count(DISTINCT Flight_ID) AS flights, count(*) AS tickets,
+       min(Departure_Time) AS first_departure, max(Arrival_Time) AS last_arrival
+FROM ({PASSENGER_FLIGHT_ROWS_SQL}) r GROUP BY Passport_No, Citizenship
+"""
+FREQUENT_FLYERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, Passport_No, Citizenship) AS INTEGER) AS rank, Passport_No, Citizenship, flights
+FROM ({PASSENGER_ITINERARIES_SQL}) i ORDER BY flights DESC, Passport_No, Citizenship LIMIT 100
+"""
+PASSENGERS_BY_CITIZENSHIP_SQL = f"""
+SELECT t.Citizenship, c.country, t.tickets, t.passengers
+FROM (SELECT Citizenship, count(*) AS tickets, count(DISTINCT Passport_No) AS passengers FROM {_T} x GROUP BY Citizenship) t
+LEFT JOIN (SELECT iso3, min(country) AS country FROM ({CLEAN_COUNTRY_CODES_SQL}) k GROUP BY iso3) c ON t.Citizenship = c.iso3
+"""
+AIRCRAFT_UTILIZATION_SQL = f"""
+SELECT f.Aircraft_ID, a.Airline_Name, count(*) AS flights,
+       coalesce(sum(date_diff('minute', Departure_Time, Arrival_Time)) FILTER (WHERE Arrival_Time >= Departure_Time), 0)::BIGINT AS flown_minutes,
+       min(Departure_Time) AS first_departure
+FROM {_F} f LEFT JOIN ({AIRCRAFT_TABLE_SQL}) a ON f.Aircraft_ID = a.Aircraft_ID
+WHERE f.Aircraft_ID IS NOT NULL GROUP BY f.Aircraft_ID, a.Airline_Name
+"""
+FLEET_BY_AIRLINE_MODEL_SQL = f"""
+SELECT a.Airline_Name, a.Model_ID, count(*) AS aircraft, sum(c.seats_qty)::BIGINT AS seats,
+       min(a.Manufactured_Date) AS oldest, max(a.Manufactured_Date) AS newest
+FROM ({AIRCRAFT_TABLE_SQL}) a JOIN ({AIRCRAFT_CAPACITY_SQL}) c ON a.Aircraft_ID = c.Aircraft_ID
+GROUP BY a.Airline_Name, a.Model_ID
+"""
+STAFF_BY_AIRLINE_SQL = f"""
+SELECT s.Airline_Name, count(*) AS staff_rows,
+       count(DISTINCT (s.Passport_No, s.Citizenship)) FILTER (WHERE s.Passport_No IS NOT NULL AND s.Citizenship IS NOT NULL) AS staff_people,
+       count(DISTINCT (s.Passport_No, s.Citizenship)) FILTER (WHERE p.Passport_No IS NOT NULL) AS known_people
+FROM staff s LEFT JOIN ({PEOPLE_TABLE_SQL}) p ON s.Passport_No = p.Passport_No AND s.Citizenship = p.Citizenship
+GROUP BY s.Airline_Name
+"""
+CHECK_FLIGHT_RULES_SQL = f"""
+WITH w AS (
+  SELECT Flight_ID, arg_min(struct_pack(Flight_Status, Destination_airport, Departure_airport, Departure_Time, Arrival_Time,
+                                        publish_time), (publish_time, msg_id)) AS v
+  FROM ({DECODE_FLIGHT_MESSAGES_SQL}) m WHERE Flight_ID IS NOT NULL GROUP BY Flight_ID
+), f AS (
+  SELECT Flight_ID, v.Flight_Status AS s, v.Destination_airport AS dest, v.Departure_airport AS orig,
+         v.Departure_Time AS d, v.Arrival_Time AS a, date_trunc('minute', v.publish_time) AS now FROM w
+), g AS (
+  SELECT *, CASE WHEN orig = 'SYD' AND dest IS DISTINCT FROM 'SYD' THEN 'outbound'
+                 WHEN dest = 'SYD' AND orig IS DISTINCT FROM 'SYD' THEN 'inbound' END AS direction,
+         coalesce(s IN ('Cancelled', 'Delayed', 'Boarding', 'Landed', 'En Route'), false) AS known FROM f
+)
+SELECT Flight_ID, s AS Flight_Status, direction, date_diff('minute', d, a) AS duration_minutes, known AS status_known,
+  coalesce(known AND d IS NOT NULL AND a IS NOT NULL AND CASE
+    WHEN s IN ('Boarding', 'Landed') THEN direction = 'outbound'
+    WHEN s = 'En Route' THEN direction = 'inbound'
+    ELSE direction IS NOT NULL END, false) AS route_ok,
+  coalesce(known AND CASE
+    WHEN s IN ('Boarding', 'Cancelled') THEN d BETWEEN now + INTERVAL 1 MINUTE AND now + INTERVAL 30 MINUTE
+                                         AND a BETWEEN d + INTERVAL 1 HOUR AND d + INTERVAL 12 HOUR
+    WHEN s = 'Landed' THEN now BETWEEN d + INTERVAL 1 HOUR AND d + INTERVAL 12 HOUR AND a = now
+    WHEN s = 'En Route' THEN now BETWEEN d + INTERVAL 1 HOUR AND d + INTERVAL 12 HOUR
+                         AND a BETWEEN now + INTERVAL 1 MINUTE AND now + INTERVAL 30 MINUTE
+    WHEN s = 'Delayed' THEN d BETWEEN now + INTERVAL 1 HOUR AND now + INTERVAL 12 HOUR
+                        AND a BETWEEN d + INTERVAL 1 HOUR AND d + INTERVAL 12 HOUR END, false) AS times_ok
+FROM g
+"""

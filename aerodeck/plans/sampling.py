@@ -58,3 +58,15 @@ def generate_fleet_aircraft(spark: SparkSession, root: str, seed=DEFAULT_SEED) -
     out = f"{run_dir(spark, 'generated_aircraft')}/aircraft.parquet"
     fleet.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
+from aerodeck.plans.entities import PEOPLE_TABLE_SQL  # noqa: E402
+from aerodeck.plans.feed import INGEST_FEED_TICKETS_SQL  # noqa: E402
+
+NUMBER_SEATS_SQL = f"""
+SELECT Flight_ID, Passport_No, Citizenship,
+       CAST(row_number() OVER (PARTITION BY Flight_ID ORDER BY Passport_No, Citizenship) AS INTEGER) AS seat
+FROM (SELECT DISTINCT Flight_ID, Passport_No, Citizenship FROM ({INGEST_FEED_TICKETS_SQL}) t) b
+"""
+PREVIEW_PEOPLE_SQL = f"SELECT * FROM ({PEOPLE_TABLE_SQL}) p ORDER BY Passport_No, Citizenship LIMIT 20"
