@@ -48,16 +48,22 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add routing flags and the text-decoded fields ``m`` to each message.
 
-    ``m`` is null unless the payload is exactly one JSON object.
+    ``m`` is null unless the payload is exactly one JSON object. Each routing
+    flag tests its key first (a light scan of the top-level keys) and runs the
+    strict decode only when the key is there, so a filter on a flag, which
+    Catalyst pushes below the deduplication shuffle, parses few payloads.
     """
-    decoded = messages.withColumn("m", J.decode_text_fields(F.col("payload"), TEXT_FIELDS))
-    obj = decoded.withColumn("is_object", J.is_single_object(F.col("payload"), F.col("m")))
-    keys = F.when(F.col("is_object"), J.object_keys(F.col("payload")))
-    return (
-        obj.withColumn("keys", keys)
-        .withColumn("to_flights", F.col("is_object") & J.has_key(F.col("keys"), FLIGHT_ROUTE_KEY))
-        .withColumn("to_tickets", F.col("is_object") & J.has_key(F.col("keys"), TICKET_ROUTE_KEY))
-        .withColumn("m", F.when(F.col("is_object"), F.col("m")))
+    payload = F.col("payload")
+    decoded = messages.withColumn("m", J.decode_text_fields(payload, TEXT_FIELDS))
+    keys = J.object_keys(payload)
+    single = J.is_single_object(payload, F.col("m"))
+    return decoded.select(
+        *messages.columns,
+        single.alias("is_object"),
+        F.when(single, keys).alias("keys"),
+        (J.has_key(keys, FLIGHT_ROUTE_KEY) & single).alias("to_flights"),
+        (J.has_key(keys, TICKET_ROUTE_KEY) & single).alias("to_tickets"),
+        F.when(single, F.col("m")).alias("m"),
     )
 
 
