@@ -107,7 +107,7 @@ def staff(spark, root):
 # ---- jobs with written outputs ------------------------------------------------
 def _csv_job(spark: SparkSession, name: str, df: DataFrame, schema: str) -> DataFrame:
     out = f"{run_dir(spark, name)}/{name}.csv"
-    csv_sink(df, out)
+    csv_sink(df, out, mode="overwrite")
     return csv_scan(spark, out, schema=_schema(spark, schema))
 
 
@@ -146,7 +146,7 @@ def build_airport_table(spark: SparkSession, root: str) -> DataFrame:
 def csv_round_trip_airports(spark: SparkSession, root: str) -> DataFrame:
     """The Airport table written as CSV with a header and read back with its schema."""
     out = f"{run_dir(spark, 'airport_csv')}/Airport.csv"
-    csv_sink(airport_table(spark, root), out)
+    csv_sink(airport_table(spark, root), out, mode="overwrite")
     return csv_scan(spark, out, schema=schemas.AIRPORT)
 
 

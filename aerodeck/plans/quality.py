@@ -17,6 +17,13 @@ from aerodeck.plans import entities as E
 from aerodeck.plans.feed import feed
 from aerodeck.operators.feed import ticket_candidates, TICKET_FIELDS
 from aerodeck.sources.tables import read_input
+from aerodeck.plans.entities import (
+    AIRCRAFT_TABLE_SQL, AIRLINE_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, AIRPORT_TABLE_SQL, PEOPLE_TABLE_SQL,
+    STAFF_TABLE_SQL,
+)
+from aerodeck.plans.feed import (
+    DECODE_FLIGHT_MESSAGES_SQL, DECODE_TICKET_MESSAGES_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL,
+)
 
 
 # ---- column rules -------------------------------------------------------------
@@ -213,13 +220,6 @@ def non_null_counts_feed_flights(spark, root):
 
 
 # ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
-from aerodeck.plans.entities import (  # noqa: E402
-    AIRCRAFT_TABLE_SQL, AIRLINE_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, AIRPORT_TABLE_SQL, PEOPLE_TABLE_SQL,
-    STAFF_TABLE_SQL,
-)
-from aerodeck.plans.feed import (  # noqa: E402
-    DECODE_FLIGHT_MESSAGES_SQL, DECODE_TICKET_MESSAGES_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL,
-)
 
 
 def _reasons_sql(rules: list[tuple[str, bool, int | None]]) -> str:

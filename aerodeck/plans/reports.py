@@ -10,6 +10,10 @@ from aerodeck.operators import reports as R
 from aerodeck.operators.feed import first_flight_per_id
 from aerodeck.plans import entities as E
 from aerodeck.plans.feed import feed
+from aerodeck.plans.entities import (
+    AIRCRAFT_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, CLEAN_COUNTRY_CODES_SQL, PEOPLE_TABLE_SQL,
+)
+from aerodeck.plans.feed import DECODE_FLIGHT_MESSAGES_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL
 
 
 def aircraft_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -104,10 +108,6 @@ def flight_duration_quantiles(spark, root):
 
 
 # ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
-from aerodeck.plans.entities import (  # noqa: E402
-    AIRCRAFT_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, CLEAN_COUNTRY_CODES_SQL, PEOPLE_TABLE_SQL,
-)
-from aerodeck.plans.feed import DECODE_FLIGHT_MESSAGES_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL  # noqa: E402
 
 _F = f"({INGEST_FEED_FLIGHTS_SQL})"
 _T = f"({INGEST_FEED_TICKETS_SQL})"

@@ -12,6 +12,8 @@ from aerodeck.plans import reports as RP
 from aerodeck.plans.feed import feed
 from aerodeck.sources.tables import read_input
 from aerodeck.sources.warehouse import stage
+from aerodeck.plans.entities import PEOPLE_TABLE_SQL
+from aerodeck.plans.feed import INGEST_FEED_TICKETS_SQL
 
 DEFAULT_SEED = 42
 PEOPLE_KEY = ["Passport_No", "Citizenship"]
@@ -61,8 +63,6 @@ def generate_fleet_aircraft(spark: SparkSession, root: str, seed=DEFAULT_SEED) -
 
 
 # ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
-from aerodeck.plans.entities import PEOPLE_TABLE_SQL  # noqa: E402
-from aerodeck.plans.feed import INGEST_FEED_TICKETS_SQL  # noqa: E402
 
 NUMBER_SEATS_SQL = f"""
 SELECT Flight_ID, Passport_No, Citizenship,

@@ -37,15 +37,16 @@ _READ = {
 }
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header line.
+def csv_sink(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``path`` as CSV with a header line and no index column.
 
-    ``single_file`` writes one part file, as consumers of the dimension
-    lists expect one file; it is meant for dimension-sized outputs. Large
-    outputs should pass ``single_file=False`` and keep the parallel write.
+    ``mode="overwrite"`` replaces earlier output; pass it only for a folder
+    the caller created for this run. ``single_file`` writes one part file, as
+    consumers of the dimension lists expect one file; it is meant for
+    dimension-sized outputs. Large outputs should pass ``single_file=False``.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode(mode)
     for k, v in _WRITE.items():
         writer = writer.option(k, v)
     writer.csv(path)
