@@ -90,3 +90,9 @@ def seat_number(payload: Column, text: Column) -> Column:
         .when(text.rlike("^-[0-9]+$"), as_long)
     )
     return F.when(value.between(INT_MIN, INT_MAX), value.cast("int"))
+
+
+def decode_json(df, schema, column: str = "value"):
+    """Turn a column of UTF-8 JSON payloads (text or bytes) into the columns of ``schema``."""
+    parsed = F.from_json(F.col(column).cast("string"), schema, STRICT)
+    return df.select(parsed.alias("_m")).select("_m.*")

@@ -43,3 +43,13 @@ def number_rows(df: DataFrame, group: list[str], order: list[str], out: str = "n
     cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
     joined = placed.join(starts, cond)
     return joined.select(*df.columns, (F.col("_pos") - F.col("_start") + 1).cast("long").alias(out))
+
+
+def assign_sequential_ids(df: DataFrame, order_by: list[str], pattern: str = "AC%05d", out: str = "id") -> DataFrame:
+    """Gap-free formatted ids from 1 across the whole frame, in ``order_by`` order.
+
+    ``format_string`` pads to at least the pattern's width and never truncates,
+    so number 100000 gives ``AC100000``.
+    """
+    numbered = number_rows(df, [], order_by, out="_seq")
+    return numbered.withColumn(out, F.format_string(pattern, F.col("_seq"))).drop("_seq")
