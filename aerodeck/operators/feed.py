@@ -32,17 +32,34 @@ FLIGHT_ROUTE_KEY = "Flight_Status"
 TICKET_ROUTE_KEY = "Passport_No"
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
+def distinct_messages(feed: DataFrame, parse_after_shuffle: bool | None = None) -> DataFrame:
     """One row per ``msg_id``; redelivered copies collapse.
 
-    A redelivery repeats the whole row, so distinct rows are distinct
-    messages. ``distinct`` is a hash aggregate without buffers (``dropDuplicates``
-    would keep first-value buffers for the text columns and fall back to a
-    sort). Redeliveries are rare, so the feed is hash-partitioned on
-    ``msg_id`` without a map-side partial aggregate; that partitioning already
-    satisfies the aggregate, so it is the only shuffle.
+    Two plans, chosen by the input's layout:
+
+    * Many scan splits (``parse_after_shuffle=False``): ``distinct`` over the
+      whole row. Every column is a grouping key, so Catalyst pushes routing
+      filters below the shuffle, into the parallel scan, and a job that needs
+      only flights moves only flight messages. Redeliveries are rare, so the
+      feed is hash-partitioned on ``msg_id`` without a map-side aggregate;
+      that partitioning already satisfies the aggregate.
+    * Few scan splits, e.g. one large unsplittable file: parsing inside the
+      scan would run in those few tasks. The feed is spread by ``msg_id``
+      first and deduplicated with ``dropDuplicates``, whose text outputs are
+      not grouping keys, so the JSON is parsed after the shuffle in parallel.
+
+    Left as ``None``, the choice compares the scan's split count with the
+    default parallelism. Streaming frames always take the first plan.
     """
-    return feed.select("msg_id", "publish_time", "payload").repartition("msg_id").distinct()
+    rows = feed.select("msg_id", "publish_time", "payload")
+    if parse_after_shuffle is None:
+        parse_after_shuffle = (
+            not feed.isStreaming
+            and feed.rdd.getNumPartitions() < feed.sparkSession.sparkContext.defaultParallelism
+        )
+    if parse_after_shuffle:
+        return rows.repartition("msg_id").dropDuplicates(["msg_id"])
+    return rows.repartition("msg_id").distinct()
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
