@@ -207,9 +207,9 @@ class Feed:
     job combines several views Spark reuses the one shuffle by ``msg_id``.
     """
 
-    def __init__(self, feed: DataFrame):
+    def __init__(self, feed: DataFrame, parse_after_shuffle: bool | None = None):
         self.raw = feed
-        self.messages = distinct_messages(feed)
+        self.messages = distinct_messages(feed, parse_after_shuffle)
         self.parsed = parse_messages(self.messages)
 
     @property

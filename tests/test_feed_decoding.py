@@ -163,3 +163,14 @@ def test_first_flight_wins_by_publish_time_then_msg_id(spark):
     latest = FD.latest_flight_state(feed.flight_messages).collect()[0]
     assert latest.Flight_Status == "Landed" and latest.updates == 4
     assert latest.first_seen == dt.datetime(2026, 3, 2, 10, 1)
+
+
+def test_both_deduplication_plans_agree(spark, data_dir):
+    from collections import Counter
+
+    from aerodeck.sources.tables import read_input
+
+    raw = read_input(spark, f"{data_dir}/sf0.001", "flight_feed")
+    a, b = FD.Feed(raw, parse_after_shuffle=True), FD.Feed(raw, parse_after_shuffle=False)
+    for view in ("routes", "flight_messages", "ticket_messages", "flights", "tickets", "rejects"):
+        assert Counter(map(tuple, getattr(a, view).collect())) == Counter(map(tuple, getattr(b, view).collect())), view
