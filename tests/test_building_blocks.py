@@ -56,3 +56,21 @@ def test_observed_stream_passes_rows_unchanged(spark, scratch):
     q.awaitTermination()
     assert sorted(map(tuple, spark.table("observed_feed").collect())) == sorted(rows)
     assert sum(p.observedMetrics["feed"]["rows"] for p in q.recentProgress if "feed" in p.observedMetrics) == 3
+
+
+def test_message_source_and_sink_round_trip(spark, scratch):
+    from aerodeck.sources.streams import message_sink, message_source
+
+    inbox = f"{scratch}/inbox"
+    import os
+
+    os.makedirs(inbox)
+    # made-up messages, one per line, including non-ASCII text
+    with open(f"{inbox}/part-0.txt", "w", encoding="utf-8") as f:
+        f.write('{"Flight_ID": "F1"}\n{"Passport_No": "Ü1"}\nnot json\n')
+    q = message_sink(message_source(spark, inbox), f"{scratch}/outbox", f"{scratch}/cp", {"availableNow": True})
+    q.awaitTermination()
+    back = sorted(r.value for r in spark.read.text(f"{scratch}/outbox/batch=*").collect())
+    assert back == sorted(['{"Flight_ID": "F1"}', '{"Passport_No": "Ü1"}', "not json"])
+    with open(next(p for p in __import__("glob").glob(f"{scratch}/outbox/batch=*/part-*") if os.path.getsize(p)), "rb") as f:
+        assert not f.read().startswith(b"\xef\xbb\xbf")
