@@ -35,11 +35,20 @@ def decode_ticket_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_flight_times(spark: SparkSession, root: str) -> DataFrame:
-    """Each flight message's two time fields as raw text, timestamp and text forms."""
+    """Each flight message's two time fields as raw text, timestamp and text forms.
+
+    ``raw`` is the field's value only when it is a JSON string; the value's
+    type comes from a variant parse of the payload (a payload the variant
+    parser refuses, such as one with repeated keys, keeps the decoded text).
+    """
     parsed = feed(spark, root).parsed.filter("to_flights")
-    fields = F.array(
-        *[F.struct(F.lit(f).alias("field"), F.col("m")[f].alias("raw")) for f in ("Departure_Time", "Arrival_Time")]
-    )
+    v = F.try_parse_json(F.col("payload"))
+
+    def raw(name: str):
+        kind = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+        return F.when(v.isNull() | (kind == "STRING"), F.col("m")[name])
+
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), raw(f).alias("raw")) for f in ("Departure_Time", "Arrival_Time")])
     rows = parsed.select("msg_id", F.explode(fields).alias("f")).select("msg_id", "f.field", "f.raw")
     rows = rows.withColumn("ts", parse_flight_time(F.col("raw")))
     return rows.select("msg_id", "field", "raw", "ts", *[c.alias(n) for n, c in text_forms(F.col("ts")).items()])
@@ -203,10 +212,13 @@ SELECT msg_id, field, raw, ts,
        strftime(ts, '%Y-%m-%dT%H:%M:%S') AS iso_text, strftime(ts, '%Y-%m-%d') AS date_text,
        strftime(ts, '%B ') || CAST(day(ts) AS VARCHAR) || strftime(ts, ', %Y') AS display_date
 FROM (
-  SELECT msg_id, 'Departure_Time' AS field, obj->>'$.Departure_Time' AS raw, {_time('Departure_Time')} AS ts
+  SELECT msg_id, 'Departure_Time' AS field,
+         CASE WHEN json_type(obj, '$.Departure_Time') = 'VARCHAR' THEN obj->>'$.Departure_Time' END AS raw,
+         {_time('Departure_Time')} AS ts
   FROM ({ROUTED_MESSAGES_SQL}) r WHERE to_flights
   UNION ALL
-  SELECT msg_id, 'Arrival_Time', obj->>'$.Arrival_Time', {_time('Arrival_Time')} FROM ({ROUTED_MESSAGES_SQL}) r WHERE to_flights
+  SELECT msg_id, 'Arrival_Time', CASE WHEN json_type(obj, '$.Arrival_Time') = 'VARCHAR' THEN obj->>'$.Arrival_Time' END,
+         {_time('Arrival_Time')} FROM ({ROUTED_MESSAGES_SQL}) r WHERE to_flights
 ) t
 """
 

@@ -174,3 +174,14 @@ def test_both_deduplication_plans_agree(spark, data_dir):
     a, b = FD.Feed(raw, parse_after_shuffle=True), FD.Feed(raw, parse_after_shuffle=False)
     for view in ("routes", "flight_messages", "ticket_messages", "flights", "tickets", "rejects"):
         assert Counter(map(tuple, getattr(a, view).collect())) == Counter(map(tuple, getattr(b, view).collect())), view
+
+
+def test_raw_time_only_for_json_strings(spark, scratch):
+    from aerodeck.plans.feed import normalize_flight_times
+
+    rows = [(1, dt.datetime(2026, 3, 2), '{"Flight_ID": "T3", "Flight_Status": "Delayed", '
+                                         '"Departure_Time": "2026-03-02T10:00", "Arrival_Time": 20260302}')]
+    spark.createDataFrame(rows, "msg_id long, publish_time timestamp_ntz, payload string").write.parquet(
+        f"{scratch}/flight_feed.parquet")
+    got = {r.field: (r.raw, r.ts) for r in normalize_flight_times(spark, scratch).collect()}
+    assert got == {"Departure_Time": ("2026-03-02T10:00", None), "Arrival_Time": (None, None)}
