@@ -117,3 +117,17 @@ def test_flight_rules(spark):
         "E2": ("outbound", True, False, True), "D": ("inbound", True, True, True),
         "C": ("outbound", True, False, False), "U": ("outbound", False, False, False),
     }
+
+
+def test_lookups_pick_lowest_citizenship_and_ignore_unknown_ids(spark):
+    people = spark.createDataFrame(
+        [("Ann", "Lee", None, "kvr", "P1"), ("Anna", "Lee", None, "KVR", "P1"), ("Bo", "Ng", None, "AAA", "P2")],
+        "First_Name string, Last_Name string, DOB date, Citizenship string, Passport_No string",
+    )
+    asked = spark.createDataFrame([("P1",), ("P1",), ("P9",), ("p2",)], "Passport_No string")
+    got = [tuple(r) for r in LK.passenger_lookup(people, asked).collect()]
+    assert got == [("P1", "Anna", "Lee", None, "KVR")]
+    aircraft = spark.createDataFrame([("AC1", "Air", "M1", None)], "Aircraft_ID string, Airline_Name string, Model_ID string, Manufactured_Date date")
+    none = LK.aircraft_lookup(aircraft, LK.requested(spark, "Aircraft_ID", "ac1", "AC1 "))
+    assert none.count() == 0 and none.columns == aircraft.columns
+    assert LK.aircraft_lookup(aircraft, LK.requested(spark, "Aircraft_ID", "AC1")).count() == 1
