@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodeck.functions.times import parse_flight_time, text_forms
-from aerodeck.operators.feed import FLIGHT_FIELDS, Feed
+from aerodeck.operators.feed import Feed
 from aerodeck.sources.tables import read_input
 
 

@@ -19,7 +19,6 @@ from aerodeck.operators.feed import ticket_candidates, TICKET_FIELDS
 from aerodeck.sources.tables import read_input
 from aerodeck.plans.entities import (
     AIRCRAFT_TABLE_SQL, AIRLINE_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, AIRPORT_TABLE_SQL, PEOPLE_TABLE_SQL,
-    STAFF_TABLE_SQL,
 )
 from aerodeck.plans.feed import (
     DECODE_FLIGHT_MESSAGES_SQL, DECODE_TICKET_MESSAGES_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL,

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
-
 from pyspark.sql import functions as F
 
 from aerodeck.functions.rules import with_reasons
