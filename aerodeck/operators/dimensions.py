@@ -47,6 +47,7 @@ def attach_runway_counts(ids: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def runway_counts_by_code(codes: DataFrame, airports: DataFrame, runways: DataFrame) -> DataFrame:
+    """Runway counts per filtered code and airport carrying it."""
     return attach_runway_counts(resolve_airport_ids(codes, airports), count_runways(runways))
 
 

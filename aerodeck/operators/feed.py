@@ -122,6 +122,7 @@ def ticket_messages(parsed: DataFrame, keep_payload: bool = False) -> DataFrame:
 
 
 def flight_candidates(flights: DataFrame) -> DataFrame:
+    """Flight messages that can land: a non-null Flight_ID."""
     return flights.filter(F.col("Flight_ID").isNotNull())
 
 

@@ -33,6 +33,7 @@ def passenger_flight_rows(tickets: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def passengers_per_flight(flights: DataFrame, tickets: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Per flight: tickets, distinct passengers, seat capacity and load factor."""
     per_pax = tickets.groupBy("Flight_ID", "Passport_No", "Citizenship").count()
     per_flight = per_pax.groupBy("Flight_ID").agg(F.sum("count").alias("tickets"), F.count("*").alias("passengers"))
     cap = capacity.select("Aircraft_ID", F.col("seats_qty").alias("capacity"))
@@ -48,6 +49,7 @@ def passengers_per_flight(flights: DataFrame, tickets: DataFrame, capacity: Data
 
 
 def flights_without_tickets(flights: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Flights whose id matches no ticket."""
     return flights.join(tickets.select("Flight_ID"), "Flight_ID", "left_anti").select("Flight_ID", "Flight_Status")
 
 
@@ -84,6 +86,7 @@ def airport_daily_traffic(flights: DataFrame) -> DataFrame:
 
 
 def route_flight_counts(flights: DataFrame) -> DataFrame:
+    """Flights per (origin, destination, status); nulls are group values."""
     return flights.groupBy("Departure_airport", "Destination_airport", "Flight_Status").agg(F.count("*").alias("flights"))
 
 
@@ -112,6 +115,7 @@ def top_passengers(itineraries: DataFrame, n: int = 100) -> DataFrame:
 
 
 def passengers_by_citizenship(tickets: DataFrame, countries: DataFrame) -> DataFrame:
+    """Tickets and distinct passports per citizenship, with the least country name."""
     per_pass = tickets.groupBy("Citizenship", "Passport_No").count()
     per_cit = per_pass.groupBy("Citizenship").agg(F.sum("count").alias("tickets"), F.count("*").alias("passengers"))
     names = countries.groupBy("iso3").agg(F.min("country").alias("country"))
@@ -120,6 +124,7 @@ def passengers_by_citizenship(tickets: DataFrame, countries: DataFrame) -> DataF
 
 
 def aircraft_utilization(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Per aircraft: flights, whole minutes flown and first departure, with its airline."""
     minutes = whole_minutes(F.col("Departure_Time"), F.col("Arrival_Time"))
     ok = F.col("Departure_Time").isNotNull() & F.col("Arrival_Time").isNotNull() & (F.col("Arrival_Time") >= F.col("Departure_Time"))
     per = flights.filter(F.col("Aircraft_ID").isNotNull()).groupBy("Aircraft_ID").agg(
@@ -133,6 +138,7 @@ def aircraft_utilization(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 
 def fleet_by_airline_model(aircraft: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Per (airline, model): aircraft, known seats, oldest and newest build date."""
     joined = capacity.join(aircraft.select("Aircraft_ID", "Airline_Name", "Manufactured_Date"), "Aircraft_ID", "inner")
     return joined.groupBy("Airline_Name", "Model_ID").agg(
         F.count("*").alias("aircraft"),
@@ -143,6 +149,7 @@ def fleet_by_airline_model(aircraft: DataFrame, capacity: DataFrame) -> DataFram
 
 
 def staff_by_airline(staff: DataFrame, people: DataFrame) -> DataFrame:
+    """Per airline: staff rows, distinct staff people, and how many are People keys."""
     keys = people.select("Passport_No", "Citizenship").distinct().withColumn("known", F.lit(1))
     per_person = staff.groupBy("Airline_Name", "Passport_No", "Citizenship").count()
     flagged = per_person.join(keys, ["Passport_No", "Citizenship"], "left")
@@ -204,6 +211,7 @@ def check_flight_rules(flights: DataFrame, now: str = "now", hub: str = HUB) ->
 
 
 def duration_quantiles(rules: DataFrame, flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per route: flights and approximate 50th and 90th duration percentiles."""
     r = rules.filter(F.col("duration_minutes").isNotNull()).select("Flight_ID", "duration_minutes")
     j = r.join(flights.select("Flight_ID", "Departure_airport", "Destination_airport"), "Flight_ID", "inner")
     q = F.percentile_approx("duration_minutes", [0.5, 0.9], accuracy)

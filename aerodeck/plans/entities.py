@@ -28,10 +28,12 @@ COUNTRIES_SCHEMA = "iso3 string, country string"
 
 # ---- lazy building blocks ---------------------------------------------------
 def airport_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Large airports with a usable IATA code, as a lazy plan."""
     return dim.clean_airport_codes(read_input(spark, root, "airport_list"))
 
 
 def runway_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(iata_code, runway_count) for every filtered code and airport carrying it, as a lazy plan."""
     airports = read_input(spark, root, "airport_list")
     return dim.runway_counts_by_code(
         dim.clean_airport_codes(airports), airports, read_input(spark, root, "runway_list")
@@ -44,30 +46,36 @@ def airport_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Countries with a 3-letter code, as a lazy plan."""
     return dim.clean_country_codes(read_input(spark, root, "country_codes"))
 
 
 def airline_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(loaded, quarantined) Airline rows from the airline file."""
     raw = read_input(spark, root, "airlines")
     return keyed_load(typed(raw, schemas.AIRLINE), schemas.KEYS["Airline"])
 
 
 def airplane_model_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(loaded, quarantined) Airplane_Model rows, columns mapped by position."""
     raw = read_input(spark, root, "airplane_models")
     return keyed_load(typed(raw, schemas.AIRPLANE_MODEL, positional=True), schemas.KEYS["Airplane_Model"])
 
 
 def aircraft_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(loaded, quarantined) Aircraft rows from the aircraft file."""
     raw = read_input(spark, root, "aircraft")
     return keyed_load(typed(raw, schemas.AIRCRAFT), schemas.KEYS["Aircraft"])
 
 
 def people_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(loaded, quarantined) People rows keyed by passport and citizenship."""
     raw = read_input(spark, root, "people")
     return keyed_load(typed(raw, schemas.PEOPLE), schemas.KEYS["People"])
 
 
 def staff_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(loaded, quarantined) Staff rows keyed by passport and citizenship."""
     raw = read_input(spark, root, "staff")
     return keyed_load(typed(raw, schemas.STAFF), schemas.KEYS["Staff"])
 
@@ -85,22 +93,27 @@ def batch_flight_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
 
 
 def airlines(spark, root):
+    """The loaded Airline table, as a lazy plan."""
     return airline_rows(spark, root)[0]
 
 
 def airplane_models(spark, root):
+    """The loaded Airplane_Model table, as a lazy plan."""
     return airplane_model_rows(spark, root)[0]
 
 
 def aircraft(spark, root):
+    """The loaded Aircraft table, as a lazy plan."""
     return aircraft_rows(spark, root)[0]
 
 
 def people(spark, root):
+    """The loaded People table, as a lazy plan."""
     return people_rows(spark, root)[0]
 
 
 def staff(spark, root):
+    """The loaded Staff table, as a lazy plan."""
     return staff_rows(spark, root)[0]
 
 
@@ -162,26 +175,32 @@ def _load_job(spark: SparkSession, table: str, rows: tuple[DataFrame, DataFrame]
 
 
 def load_airline_table(spark, root):
+    """Load the airline file into the Airline table; conflicting names are quarantined."""
     return _load_job(spark, "Airline", airline_rows(spark, root))
 
 
 def load_airplane_model_table(spark, root):
+    """Load the model file into Airplane_Model by column position; conflicting models are quarantined."""
     return _load_job(spark, "Airplane_Model", airplane_model_rows(spark, root))
 
 
 def load_aircraft_table(spark, root):
+    """Load the aircraft file into the Aircraft table; conflicting ids are quarantined."""
     return _load_job(spark, "Aircraft", aircraft_rows(spark, root))
 
 
 def load_people_table(spark, root):
+    """Load the people file into People; conflicting or null keys are quarantined."""
     return _load_job(spark, "People", people_rows(spark, root))
 
 
 def load_staff_table(spark, root):
+    """Load the staff file into Staff; conflicting or null keys are quarantined."""
     return _load_job(spark, "Staff", staff_rows(spark, root))
 
 
 def load_batch_flights(spark, root):
+    """Load the batch flight file into Flight, parsing its text times; conflicting ids are quarantined."""
     return _load_job(spark, "Flight", batch_flight_rows(spark, root))
 
 
@@ -197,10 +216,12 @@ def distinct_citizenships(spark, root):
 
 
 def non_null_counts_airports(spark, root):
+    """Non-null values per column of the Airport table."""
     return dim.non_null_counts(airport_table(spark, root), [f.name for f in schemas.AIRPORT.fields])
 
 
 def non_null_counts_people(spark, root):
+    """Non-null values per column of the people file, repeats included."""
     return dim.non_null_counts(read_input(spark, root, "people"), [f.name for f in schemas.PEOPLE.fields])
 
 
@@ -270,6 +291,7 @@ DISTINCT_CITIZENSHIPS_SQL = f"SELECT DISTINCT iso3 FROM ({CLEAN_COUNTRY_CODES_SQ
 
 
 def non_null_counts_sql(source: str, columns: list[str]) -> str:
+    """DuckDB form of per-column non-null counts over ``source``."""
     parts = [f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) AS rows FROM ({source}) s" for c in columns]
     return "\nUNION ALL\n".join(parts)
 

@@ -16,6 +16,7 @@ from aerodeck.sources.tables import read_input
 
 
 def feed(spark: SparkSession, root: str) -> Feed:
+    """The feed of an input folder with its derived views."""
     return Feed(read_input(spark, root, "flight_feed"))
 
 
@@ -65,6 +66,7 @@ def ingest_tickets_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_rejects_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The rejects the ingest produces, computed in one batch plan."""
     return feed(spark, root).rejects
 
 
@@ -83,6 +85,7 @@ def flight_board(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_current_status(spark: SparkSession, root: str) -> DataFrame:
+    """Latest state per flight from all status updates, computed in one batch plan."""
     from aerodeck.operators.feed import latest_flight_state
 
     return latest_flight_state(feed(spark, root).flight_messages)

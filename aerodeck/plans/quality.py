@@ -27,22 +27,26 @@ from aerodeck.plans.feed import (
 
 # ---- column rules -------------------------------------------------------------
 def check_flight_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Flight messages breaking NOT NULL or width rules of the Flight table."""
     rules = [("Flight_ID", True, 255), ("Flight_Status", False, 10), ("Aircraft_ID", False, 255),
              ("Destination_airport", False, 3), ("Departure_airport", False, 3)]
     return with_reasons(feed(spark, root).flight_messages, rules, ["msg_id"])
 
 
 def check_ticket_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket messages breaking NOT NULL or width rules of the Ticket table."""
     rules = [("Passport_No", True, 255), ("Citizenship", True, 3), ("Seat_No", True, None), ("Flight_ID", True, 255)]
     return with_reasons(feed(spark, root).ticket_messages, rules, ["msg_id"])
 
 
 def check_people_columns(spark: SparkSession, root: str) -> DataFrame:
+    """People rows breaking NOT NULL or width rules of the People table."""
     rules = [("First_Name", False, 255), ("Last_Name", False, 255), ("Citizenship", True, 3), ("Passport_No", True, 255)]
     return with_reasons(read_input(spark, root, "people"), rules, ["Passport_No", "Citizenship"])
 
 
 def check_airport_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Airport rows breaking NOT NULL or width rules."""
     rules = [("Airport_Code", True, 3), ("Airport_Name", False, 255), ("Country", False, 3), ("Timezone", False, 3)]
     return with_reasons(E.airport_table(spark, root), rules, ["Airport_Code"])
 
@@ -212,6 +216,7 @@ def dual_citizenship_passports(spark, root):
 
 
 def non_null_counts_feed_flights(spark, root):
+    """Non-null decoded values per field of the flight messages."""
     from aerodeck.operators.dimensions import non_null_counts
     from aerodeck.operators.feed import FLIGHT_FIELDS
 

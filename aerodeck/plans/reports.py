@@ -34,64 +34,78 @@ def passenger_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aircraft_capacity(spark, root):
+    """Every aircraft with its model's seat and crew capacity."""
     return R.aircraft_capacity(E.aircraft(spark, root), E.airplane_models(spark, root))
 
 
 def passenger_flight_rows(spark, root):
+    """One wide row per ticket whose flight exists."""
     f = feed(spark, root)
     return R.passenger_flight_rows(f.tickets, f.flights)
 
 
 def passengers_per_flight(spark, root):
+    """Tickets, passengers, capacity and load factor per flight."""
     f = feed(spark, root)
     return R.passengers_per_flight(f.flights, f.tickets, aircraft_capacity(spark, root))
 
 
 def flights_without_tickets(spark, root):
+    """Flights no ticket has landed for."""
     f = feed(spark, root)
     return R.flights_without_tickets(f.flights, f.tickets)
 
 
 def airline_passenger_totals(spark, root):
+    """Flights, tickets and distinct passengers per airline."""
     f = feed(spark, root)
     return R.airline_passenger_totals(f.flights, f.tickets, E.aircraft(spark, root))
 
 
 def airport_daily_traffic(spark, root):
+    """Departures and arrivals per airport and day."""
     return R.airport_daily_traffic(feed(spark, root).flights)
 
 
 def route_flight_counts(spark, root):
+    """Flights per route and status."""
     return R.route_flight_counts(feed(spark, root).flights)
 
 
 def passenger_itineraries(spark, root):
+    """Flights, tickets and travel span per passenger."""
     return R.passenger_itineraries(passenger_flight_rows(spark, root))
 
 
 def frequent_flyers(spark, root, n: int = 100):
+    """The passengers with the most flights, ranked."""
     return R.top_passengers(passenger_itineraries(spark, root), n)
 
 
 def passengers_by_citizenship(spark, root):
+    """Tickets and distinct passengers per citizenship, with the country name."""
     return R.passengers_by_citizenship(feed(spark, root).tickets, E.country_codes(spark, root))
 
 
 def aircraft_utilization(spark, root):
+    """Flights, minutes in the air and airline per aircraft."""
     return R.aircraft_utilization(feed(spark, root).flights, E.aircraft(spark, root))
 
 
 def fleet_by_airline_model(spark, root):
+    """Aircraft count, seats and age range per airline and model."""
     return R.fleet_by_airline_model(E.aircraft(spark, root), aircraft_capacity(spark, root))
 
 
 def staff_by_airline(spark, root):
+    """Staff rows, staff people and known people per airline."""
     from aerodeck.sources.tables import read_input
 
     return R.staff_by_airline(read_input(spark, root, "staff"), E.people(spark, root))
 
 
 def approx_distinct_passengers_by_day(spark, root):
+    """Estimated distinct passengers departing per day."""
     return R.approx_passengers_by_day(passenger_flight_rows(spark, root))
 
 
@@ -104,6 +118,7 @@ def check_flight_rules(spark, root):
 
 
 def flight_duration_quantiles(spark, root):
+    """Approximate median and 90th percentile of flight duration per route."""
     return R.duration_quantiles(check_flight_rules(spark, root), feed(spark, root).flights)
 
 

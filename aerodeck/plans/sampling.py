@@ -48,6 +48,7 @@ def assign_flight_status(spark: SparkSession, root: str, seed=DEFAULT_SEED) -> D
 
 
 def preview_people(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first rows of People by passport, then citizenship."""
     return SM.preview(E.people(spark, root), n, PEOPLE_KEY)
 
 
