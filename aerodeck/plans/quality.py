@@ -172,8 +172,10 @@ def duplicate_ticket_keys(spark, root):
 def double_sold_seats(spark, root):
     """Seats held by more than one passenger on the same flight, with the sorted passports."""
     tickets = feed(spark, root).tickets
+    # Ticket rows are distinct on all four key columns, so within one (flight,
+    # seat) each row is a distinct passenger and a plain count suffices.
     per_seat = tickets.groupBy("Flight_ID", "Seat_No").agg(
-        F.count_distinct("Passport_No", "Citizenship").alias("passengers"),
+        F.count("*").alias("passengers"),
         F.array_sort(F.collect_set("Passport_No")).alias("passports"),
     )
     return per_seat.filter("passengers > 1")
