@@ -126,11 +126,17 @@ def orphan_staff_refs(spark, root):
 
 def foreign_key_summary(spark, root):
     """Checked, null and orphaned reference counts for each of the nine foreign keys."""
-    frames = []
     tables = _Tables(spark, root)
-    for c in schemas.FOREIGN_KEYS:
-        child, parent, ccols, pcols = tables.inputs(c)
-        frames.append(Q.reference_counts(child, parent, ccols, pcols, c))
+    by_child: dict[str, list] = {}
+    for c, (child_table, *_rest) in schemas.FOREIGN_KEYS.items():
+        by_child.setdefault(child_table, []).append(c)
+    frames = []
+    for child_table, constraints in by_child.items():
+        checks = []
+        for c in constraints:
+            child, parent, ccols, pcols = tables.inputs(c)
+            checks.append((c, parent, ccols, pcols))
+        frames.append(Q.reference_counts_for_child(tables.get(child_table, True), checks))
     return Q.unions(frames)
 
 
