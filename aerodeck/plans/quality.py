@@ -91,12 +91,13 @@ class _Tables:
 
 
 def _orphans(spark, root, constraints, keep, value_of):
-    frames = []
+    """Orphans of constraints sharing one child table, reading the child once."""
     tables = _Tables(spark, root)
+    checks = []
     for c in constraints:
         child, parent, ccols, pcols = tables.inputs(c)
-        frames.append(Q.orphan_report(child, parent, ccols, pcols, c, keep, value_of(c, ccols)))
-    return Q.unions(frames)
+        checks.append((c, parent, ccols, pcols, value_of(c, ccols)))
+    return Q.orphan_report_for_child(child, checks, keep)
 
 
 def orphan_aircraft_refs(spark, root):
