@@ -57,8 +57,8 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, hashes: np.ndarray, documents: np.ndarray, labels: np.ndarray, most_terms: int = 1024,
-            least_documents: int = 2, factors: int = 8, steps: int = 150, decay: float = 1e-4) -> FactorizationMachine:
-        """Fit by Adam on the logistic loss, over the terms most associated with the labels.
+            least_documents: int = 2, factors: int = 8, steps: int = 200, decay: float = 1e-4) -> FactorizationMachine:
+        """Fit by Adam on the logistic loss, both labels weighing the same, over the terms most associated with the labels.
 
         With fewer than two labels there is nothing to tell apart: every score
         is then the share of the label in the sample, or 0 without a sample.
@@ -82,14 +82,15 @@ class FactorizationMachine:
         x = np.zeros((len(labels), len(chosen)), dtype=np.float32)
         used = place[column] >= 0
         x[documents[used], place[column][used]] = 1
+        balance = np.where(labels > 0, 0.5 / labels.sum(), 0.5 / (len(labels) - labels.sum()))
         random = np.random.default_rng(1)
-        values = [np.full(1, np.log(share / (1 - share))), np.zeros(len(chosen)), random.normal(0, 0.01, (len(chosen), factors))]
+        values = [np.zeros(1), np.zeros(len(chosen)), random.normal(0, 0.01, (len(chosen), factors))]
         moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
         for step in range(1, steps + 1):
             bias, w, v = values
             xv = x @ v.astype(np.float32)
             score = bias[0] + x @ w + 0.5 * ((xv**2).sum(1) - x @ (v**2).sum(1))
-            error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(labels)
+            error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) * balance
             by_term = x.T @ error
             slopes = [np.array([error.sum()]), by_term + decay * w, x.T @ (error[:, None] * xv) - by_term[:, None] * v + decay * v]
             for k, slope in enumerate(slopes):
