@@ -29,9 +29,8 @@ OVERLAP_WORDS = 3
 
 
 def plain_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For each block of texts: first row, number of rows, and the hashes of lower-case letter runs with their documents."""
+    """For each block of texts: first row, number of rows, and the hashes of letter runs with their documents."""
     for row, data, offsets in text_arrays.blocks(texts):
-        data = text_arrays.LOWER[data]
         starts, ends, document = text_arrays.words(data, offsets, text_arrays.NOT_LETTER)
         yield row, len(offsets) - 1, text_arrays.span_hash(text_arrays.running_hash(data), starts, ends), document
 
@@ -129,10 +128,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, keep: list[str] | Non
     """
     kept = [c for c in keep or documents.columns if c != "items"]
     # Item ids stay text while searching, as they may be of any type.
-    items = benchmark.select(F.col("item_id"), "text").where(F.col("text").rlike(r"[A-Za-z\x{80}-\x{10FFFF}]") & F.col("item_id").isNotNull())
+    items = benchmark.select("item_id", F.lower("text").alias("text")).where(F.col("text").rlike(r"[A-Za-z\x{80}-\x{10FFFF}]") & F.col("item_id").isNotNull())
     kind = benchmark.schema["item_id"].dataType.simpleString()
     hit = f"array<struct<item_id: {kind}, score: double, question_overlap: double, answer_overlap: double>>"
-    result = documents.select(*kept, F.col("text").alias("_text"), F.expr(f"CAST(array() AS {hit})").alias("items"))
+    result = documents.select(*kept, F.lower("text").alias("_text"), F.expr(f"CAST(array() AS {hit})").alias("items"))
     indexes = -(-items.count() // ITEMS_PER_INDEX)
     for part in range(indexes):
         chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(indexes)) == part).orderBy("item_id", "text").toArrow().combine_chunks()

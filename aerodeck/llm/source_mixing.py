@@ -110,3 +110,22 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     taken = drawn.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     joined = measured.join(taken, "doc_id", "left")
     return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def mixture_texts(documents: DataFrame, **targets) -> DataFrame:
+    """The documents of the mix, with the columns of ``documents``.
+
+    A document whose source is drawn twice appears twice. Where only some of
+    its blocks are drawn, ``text`` holds their words, and ``n_chars``, if there
+    is one, their length; a document drawn in full keeps its text as it is.
+    """
+    drawn, measured = draw_mixture(documents, **targets)
+    ranges = F.sort_array(F.collect_list(F.struct("first_word", F.col("n_words").cast("int").alias("n_words"))))
+    taken = drawn.groupBy("doc_id", "turn").agg(ranges.alias("_ranges"), F.sum("n_words").alias("_taken"))
+    taken = taken.join(measured.select("doc_id", "size"), "doc_id").select("doc_id", "_ranges", (F.col("_taken") == F.col("size")).alias("_whole"))
+    joined = documents.join(taken, "doc_id").withColumn("_words", words_of(F.col("text")))
+    words = F.flatten(F.transform("_ranges", lambda r: F.slice("_words", (r["first_word"] + 1).cast("int"), r["n_words"])))
+    mixed = joined.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(words, " ")))
+    if "n_chars" in documents.columns:
+        mixed = mixed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return mixed.select(documents.columns)

@@ -19,7 +19,6 @@ _powers = np.ones((2, 1), dtype=np.uint64)
 
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 NOT_LETTER = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
-LOWER = np.arange(256, dtype=np.uint8) + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype(np.uint8)
 
 
 def blocks(texts: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -26,7 +26,6 @@ PREFIXES = (4, 5, 6)
 def document_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each block of texts: first row, number of rows, and the terms with their documents."""
     for row, data, offsets in text_arrays.blocks(texts):
-        data = text_arrays.LOWER[data]
         starts, ends, document = text_arrays.words(data, offsets, text_arrays.NOT_LETTER)
         sums = text_arrays.running_hash(data)
         hashes, documents = [text_arrays.span_hash(sums, starts, ends)], [document]
@@ -110,7 +109,7 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = 4000) -
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("_toxic")).dropna()
     by_hash = lambda toxic: known.where(F.col("_toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
     sample = by_hash(0).union(by_hash(1))
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("_toxic", "text")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("_toxic", F.lower("text").alias("text"))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +142,7 @@ def score(documents: DataFrame, model: FactorizationMachine, keep: list[str] | N
             columns = [batch.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([np.zeros(0), *values]))], [*kept, out])
 
-    return documents.select(*kept, F.col("text").alias("_text")).mapInArrow(scores, schema)
+    return documents.select(*kept, F.lower("text").alias("_text")).mapInArrow(scores, schema)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
