@@ -64,6 +64,11 @@ def running_hash(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def inverse_powers(count: int) -> np.ndarray:
+    """Factors that make hashes at positions 0 to ``count`` comparable; call ``running_hash`` first."""
+    return _powers[1, :count]
+
+
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span; equal bytes have equal hashes."""
     return mix((sums[ends] - sums[starts]) * _powers[1, starts])
