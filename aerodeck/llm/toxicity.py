@@ -100,7 +100,7 @@ class FactorizationMachine:
         return cls(terms[chosen], float(values[0][0]), values[1], values[2])
 
 
-def train(documents: DataFrame, labels: DataFrame, most_documents: int = 4000) -> FactorizationMachine:
+def train(documents: DataFrame, labels: DataFrame, most_documents: int = 1500) -> FactorizationMachine:
     """Fit on at most ``most_documents`` documents of either label, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are left
