@@ -5,8 +5,9 @@ show (a missing key and a JSON null both give null), so the key list comes
 from ``json_object_keys``. Whether a payload is exactly one JSON object is
 decided by two cheap checks: a strict ``from_json`` (no single quotes, with
 a corrupt-record field that catches malformed text and non-object values)
-and ``json_array_length`` of the payload wrapped in ``[...]``, which must be
-1 and so rejects trailing text and concatenated objects. The field values
+and ``json_array_length`` of the payload wrapped in ``[...]``, which must be 1,
+and of ``[payload,0]``, which must be 2. These reject trailing text, closing
+brackets included, and concatenated objects. The field values
 come from the same strict ``from_json``.
 
 Field values are decoded as text: a JSON string as is, a number as its
@@ -43,7 +44,8 @@ def is_single_object(payload: Column, decoded: Column) -> Column:
 
     ``decoded`` is ``decode_text_fields`` of the payload.
     """
-    one = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), payload, F.lit(end)))
+    one = (length("]") == 1) & (length(",0]") == 2)
     return F.coalesce(decoded.isNotNull() & decoded[BAD].isNull() & one, F.lit(False))
 
 
@@ -86,8 +88,8 @@ def seat_number(payload: Column, text: Column) -> Column:
     as_long = F.from_json(payload, "Seat_No bigint", STRICT).getField("Seat_No")
     digits = F.regexp_replace(text, "^0+(?=[0-9])", "")
     value = (
-        F.when(text.rlike("^[0-9]+$"), F.when(F.length(digits) <= 10, digits.try_cast("long")))
-        .when(text.rlike("^-[0-9]+$"), as_long)
+        F.when(text.rlike(r"^[0-9]+\z"), F.when(F.length(digits) <= 10, digits.try_cast("long")))
+        .when(text.rlike(r"^-[0-9]+\z"), as_long)
     )
     return F.when(value.between(INT_MIN, INT_MAX), value.cast("int"))
 

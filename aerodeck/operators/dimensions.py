@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerodeck.functions.joins import sized_broadcast
 
 LARGE_AIRPORT = "large_airport"
 NO_CODE = "0"
@@ -37,12 +36,12 @@ def count_runways(runways: DataFrame) -> DataFrame:
 def resolve_airport_ids(codes: DataFrame, airports: DataFrame) -> DataFrame:
     """Each code row joined to every airport carrying that code: adds ``id``."""
     ids = airports.select("id", "iata_code").filter(F.col("iata_code").isNotNull())
-    return codes.join(sized_broadcast(ids), "iata_code", "inner")
+    return codes.join(ids, "iata_code", "inner")
 
 
 def attach_runway_counts(ids: DataFrame, counts: DataFrame) -> DataFrame:
     """(iata_code, runway_count); an airport without runways gets null, not 0."""
-    joined = ids.join(sized_broadcast(counts), ids["id"] == counts["airport_ref"], "left")
+    joined = ids.join(counts, ids["id"] == counts["airport_ref"], "left")
     return joined.select("iata_code", "runway_count")
 
 
@@ -53,7 +52,7 @@ def runway_counts_by_code(codes: DataFrame, airports: DataFrame, runways: DataFr
 
 def build_airport_dim(codes: DataFrame, runway_counts: DataFrame) -> DataFrame:
     """The Airport table: inner join on ``iata_code``; repeated codes multiply."""
-    joined = codes.join(sized_broadcast(runway_counts), "iata_code", "inner")
+    joined = codes.join(runway_counts, "iata_code", "inner")
     return joined.select(
         F.col("iata_code").alias("Airport_Code"),
         F.col("name").alias("Airport_Name"),

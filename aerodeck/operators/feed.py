@@ -32,34 +32,9 @@ FLIGHT_ROUTE_KEY = "Flight_Status"
 TICKET_ROUTE_KEY = "Passport_No"
 
 
-def distinct_messages(feed: DataFrame, parse_after_shuffle: bool | None = None) -> DataFrame:
-    """One row per ``msg_id``; redelivered copies collapse.
-
-    Two plans, chosen by the input's layout:
-
-    * Many scan splits (``parse_after_shuffle=False``): ``distinct`` over the
-      whole row. Every column is a grouping key, so Catalyst pushes routing
-      filters below the shuffle, into the parallel scan, and a job that needs
-      only flights moves only flight messages. Redeliveries are rare, so the
-      feed is hash-partitioned on ``msg_id`` without a map-side aggregate;
-      that partitioning already satisfies the aggregate.
-    * Few scan splits, e.g. one large unsplittable file: parsing inside the
-      scan would run in those few tasks. The feed is spread by ``msg_id``
-      first and deduplicated with ``dropDuplicates``, whose text outputs are
-      not grouping keys, so the JSON is parsed after the shuffle in parallel.
-
-    Left as ``None``, the choice compares the scan's split count with the
-    default parallelism. Streaming frames always take the first plan.
-    """
-    rows = feed.select("msg_id", "publish_time", "payload")
-    if parse_after_shuffle is None:
-        parse_after_shuffle = (
-            not feed.isStreaming
-            and feed.rdd.getNumPartitions() < feed.sparkSession.sparkContext.defaultParallelism
-        )
-    if parse_after_shuffle:
-        return rows.repartition("msg_id").dropDuplicates(["msg_id"])
-    return rows.repartition("msg_id").distinct()
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """One row per ``msg_id``; redelivered copies, which are equal, collapse before the shuffle where they meet."""
+    return feed.select("msg_id", "publish_time", "payload").dropDuplicates(["msg_id"])
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -204,13 +179,15 @@ def rejects(parsed: DataFrame) -> DataFrame:
 class Feed:
     """Lazily derived views of one feed DataFrame.
 
-    Every view starts from the same deduplicated, parsed messages, so when a
-    job combines several views Spark reuses the one shuffle by ``msg_id``.
+    The keyed Flight and Ticket tables are the same with or without redelivered
+    messages, so they are decoded in the scan and aggregated straight on their
+    own keys. Views with a row per message first drop redeliveries by ``msg_id``.
     """
 
-    def __init__(self, feed: DataFrame, parse_after_shuffle: bool | None = None):
-        self.raw = feed
-        self.messages = distinct_messages(feed, parse_after_shuffle)
+    def __init__(self, feed: DataFrame):
+        self.raw = feed.select("msg_id", "publish_time", "payload")
+        self.delivered = parse_messages(self.raw)
+        self.messages = distinct_messages(feed)
         self.parsed = parse_messages(self.messages)
 
     @property
@@ -227,11 +204,11 @@ class Feed:
 
     @property
     def flights(self) -> DataFrame:
-        return first_flight_per_id(self.flight_messages)
+        return first_flight_per_id(flight_messages(self.delivered))
 
     @property
     def tickets(self) -> DataFrame:
-        return distinct_tickets(self.ticket_messages)
+        return distinct_tickets(ticket_messages(self.delivered))
 
     @property
     def rejects(self) -> DataFrame:

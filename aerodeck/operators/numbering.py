@@ -4,10 +4,12 @@ A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends each group
 to one task, so one group holding a third of the rows would run in one
 task. Instead rows are range-partitioned on ``(g, o)`` (a hot group is split
 over many partitions), sorted within partitions, and given their position
-in the global order. A row's number is its position minus the position of
-its group's first row, which an aggregate per group finds; per-partition
-row counts (one row per partition, a bounded table) are broadcast to turn
-local positions into global ones.
+in the global order. The rows are stored with their partition and position,
+as both partition sizes and row positions are taken from them and must come
+from one and the same partitioning. A row's number is its position minus the
+position of its group's first row, which an aggregate per group finds;
+per-partition row counts (one row per partition, a bounded table) are
+broadcast to turn local positions into global ones.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from aerodeck.sources.warehouse import stage
+
 
 def number_rows(df: DataFrame, group: list[str], order: list[str], out: str = "n", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1..size within each group in ``order``; ``order`` must be unique within a group.
@@ -27,9 +31,10 @@ def number_rows(df: DataFrame, group: list[str], order: list[str], out: str = "n
     keys = [*group, *order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id()
-    local = ranged.withColumn("_pid", pid).withColumn(
+    placed = ranged.withColumn("_pid", pid).withColumn(
         "_i", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
     )
+    local = stage(spark, placed, "numbered_rows")
     # Rows before each partition: a table with one row per non-empty partition.
     sizes = local.groupBy("_pid").agg(F.count("*").alias("_rows"))
     before = sizes.select(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerodeck.functions.joins import sized_broadcast
 from aerodeck.functions.times import whole_minutes
 from aerodeck.schemas import FLIGHT_STATUSES, HUB
 
@@ -19,7 +18,7 @@ from aerodeck.schemas import FLIGHT_STATUSES, HUB
 def aircraft_capacity(aircraft: DataFrame, models: DataFrame) -> DataFrame:
     """Each aircraft with its model's seat and crew capacity; unknown models give nulls."""
     m = models.select("Model_ID", "seats_qty", "crew_seats_qty")
-    return aircraft.select("Aircraft_ID", "Model_ID").join(sized_broadcast(m), "Model_ID", "left").select(
+    return aircraft.select("Aircraft_ID", "Model_ID").join(m, "Model_ID", "left").select(
         "Aircraft_ID", "Model_ID", "seats_qty", "crew_seats_qty"
     )
 
@@ -119,7 +118,7 @@ def passengers_by_citizenship(tickets: DataFrame, countries: DataFrame) -> DataF
     per_pass = tickets.groupBy("Citizenship", "Passport_No").count()
     per_cit = per_pass.groupBy("Citizenship").agg(F.sum("count").alias("tickets"), F.count("*").alias("passengers"))
     names = countries.groupBy("iso3").agg(F.min("country").alias("country"))
-    out = per_cit.join(sized_broadcast(names), per_cit["Citizenship"] == names["iso3"], "left")
+    out = per_cit.join(names, per_cit["Citizenship"] == names["iso3"], "left")
     return out.select("Citizenship", "country", "tickets", "passengers")
 
 

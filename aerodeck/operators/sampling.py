@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerodeck.functions.hashing import h, key_text, unit
-from aerodeck.functions.joins import sized_broadcast
 from aerodeck.operators.numbering import number_rows
 
 # Status weights a producer uses when it labels a simulated flight.
@@ -102,7 +101,7 @@ def generate_fleet(airlines: DataFrame, models: DataFrame, seed) -> DataFrame:
         m = 1
     days = F.datediff(F.lit(FLEET_LAST_DAY).cast("date"), F.lit(FLEET_FIRST_DAY).cast("date")) + 1
     drawn = ids.withColumn("_m", (h(f"{seed}:model", F.col("Aircraft_ID")) % F.lit(m)) + 1)
-    with_model = drawn.join(sized_broadcast(indexed), "_m", "left")
+    with_model = drawn.join(indexed, "_m", "left")
     return with_model.select(
         "Aircraft_ID", "Airline_Name", F.col("fleet_ordinal").cast("int").alias("fleet_ordinal"), "Model_ID",
         F.date_add(F.lit(FLEET_FIRST_DAY).cast("date"), (h(f"{seed}:built", F.col("Aircraft_ID")) % days).cast("int")).alias("Manufactured_Date"),

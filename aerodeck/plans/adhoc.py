@@ -67,15 +67,6 @@ def adhoc_sql(spark: SparkSession, text: str, args: dict | None = None) -> SqlRe
         return SqlResult([], None, f"{type(exc).__name__}: {exc}")
 
 
-def _table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").collect()
-    for r in rows:
-        if r["col_name"] in ("Location", "path"):
-            return r["data_type"]
-    plan = spark.table(table).inputFiles()
-    return plan[0].rsplit("/", 1)[0]
-
-
 def delete_where(spark: SparkSession, table: str, predicate: str, location: str) -> DataFrame:
     """Delete rows of ``table`` where ``predicate`` is true; rows where it is null stay.
 

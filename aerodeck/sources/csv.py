@@ -67,9 +67,9 @@ def csv_load_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read a CSV into ``schema`` by column position, not by header name.
 
     Every field is read as text, renamed to the table's column names and cast
-    with ``try_cast``; integer columns go through ``double`` so ``2.0`` gives 2.
+    with ``try_cast``; in integer columns ``2.0`` gives 2.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=True)
     named = raw.toDF(*[f.name for f in schema.fields][: len(raw.columns)])
     return named.select(*[position_cast(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
@@ -78,5 +78,5 @@ def position_cast(c, data_type: T.DataType):
     """Cast text or numbers to ``data_type``; integers accept a zero fraction only."""
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         d = c.try_cast("double")
-        return F.when(d == F.floor(d), d.try_cast(data_type)).otherwise(F.lit(None).cast(data_type))
+        return F.coalesce(c.cast("string").try_cast(data_type), F.when(d == F.floor(d), d.try_cast(data_type)))
     return c.try_cast(data_type)

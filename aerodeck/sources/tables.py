@@ -37,11 +37,3 @@ def stream_input(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
         return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
-
-
-def is_single_file(spark: SparkSession, root: str, name: str) -> bool:
-    """True when the input is one file rather than a folder of deliveries."""
-    path = input_path(root, name)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile()

@@ -165,17 +165,38 @@ def test_first_flight_wins_by_publish_time_then_msg_id(spark):
     assert latest.first_seen == dt.datetime(2026, 3, 2, 10, 1)
 
 
-def test_both_deduplication_plans_agree(spark, data_dir):
+def test_redelivered_copies_change_nothing(spark, data_dir):
     from collections import Counter
 
     from aerodeck.sources.tables import read_input
 
     raw = read_input(spark, f"{data_dir}/sf0.001", "flight_feed")
-    a, b = FD.Feed(raw, parse_after_shuffle=True), FD.Feed(raw, parse_after_shuffle=False)
+    a, b = FD.Feed(raw), FD.Feed(raw.union(raw))
     for view in ("routes", "flight_messages", "ticket_messages", "flights", "tickets", "rejects"):
         assert Counter(map(tuple, getattr(a, view).collect())) == Counter(map(tuple, getattr(b, view).collect())), view
 
 
+def test_keyed_tables_are_built_without_shuffling_payloads(spark, data_dir):
+    from aerodeck.sources.tables import read_input
+
+    feed = FD.Feed(read_input(spark, f"{data_dir}/sf0.001", "flight_feed"))
+    for table in (feed.flights, feed.tickets):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "Deduplicate" not in plan and "msg_id" not in plan.split("Aggregate [")[1].split("]")[0]
+
+
+def test_text_after_the_object_and_final_line_breaks_are_refused(spark):
+    # Made-up messages for the test, damaged on purpose.
+    good = '{"Flight_Status": "Landed", "Flight_ID": "A", "Departure_Time": "2026-03-02 10:00\\n"}'
+    seat = '{"Passport_No": "P", "Citizenship": "C", "Flight_ID": "A", "Seat_No": "12\\n"}'
+    payloads = [good, good + "]", good + "] junk", good + ",", good + "," + good, seat]
+    rows = [(i, dt.datetime(2026, 3, 2), p) for i, p in enumerate(payloads)]
+    feed = FD.Feed(spark.createDataFrame(rows, "msg_id long, publish_time timestamp_ntz, payload string"))
+    assert {r.msg_id for r in feed.routes.collect() if r.is_object} == {0, 5}
+    assert [r.Departure_Time for r in feed.flight_messages.collect()] == [None]
+    assert [(r.Seat_No, r.seat_invalid) for r in feed.ticket_messages.collect()] == [(None, True)]
+
+
 def test_raw_time_only_for_json_strings(spark, scratch):
     from aerodeck.plans.feed import normalize_flight_times
 

@@ -43,6 +43,22 @@ def test_global_numbering_is_gap_free(spark):
     assert got == list(range(1, 2501))
 
 
+def test_numbering_is_exact_when_only_some_columns_are_read(spark):
+    df = spark.range(0, 60_000).select(F.md5(F.col("id").cast("string")).alias("k"), F.rand(3).alias("extra"))
+    numbered = number_rows(df, [], ["k"], partitions=7)
+    assert numbered.select("n").distinct().count() == 60_000
+    assert numbered.agg(F.min("n"), F.max("n")).first() == (1, 60_000)
+
+
+def test_every_flight_is_filled_with_different_people(spark):
+    people = spark.range(0, 30_000).select(
+        F.format_string("P%06d", "id").alias("Passport_No"), F.lit("KVR").alias("Citizenship"), F.rand(5).alias("extra"))
+    flights = spark.range(0, 40).select(F.format_string("F%d", "id").alias("Flight_ID"), F.lit(300).alias("seats"))
+    filled = SM.fill_flights(flights, "seats", people, ["Passport_No", "Citizenship"], 42)
+    counts = filled.groupBy("Flight_ID").agg(F.count("*"), F.countDistinct("Seat_No"), F.max("Seat_No"), F.countDistinct("Passport_No"))
+    assert {tuple(r)[1:] for r in counts.collect()} == {(300, 300, 300, 300)} and counts.count() == 40
+
+
 def test_sample_n_exact_and_repeatable(spark):
     people = spark.range(0, 5000).select(F.concat(F.lit("P"), F.col("id")).alias("Passport_No"),
                                          (F.col("id") % 5).cast("string").alias("Citizenship"))

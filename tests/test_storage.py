@@ -76,3 +76,15 @@ def test_adhoc_select_insert_delete(spark, scratch):
     with pytest.raises(ValueError):
         adhoc.delete_where(spark, "Airline", "Airline_Name = 'Air A'", scratch)  # Staff and Aircraft refer to it
     assert spark.table("Airline").count() == 3
+
+
+def test_load_by_position_keeps_quotes_and_large_numbers(spark, scratch):
+    from pyspark.sql import types as T
+
+    from aerodeck.sources.csv import csv_load_table
+
+    with open(f"{scratch}/in.csv", "w") as file:
+        file.write('a,b,c\n"Big ""X"", wide",9007199254740993,2.0\nplain,,2.5\n')
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.LongType()), T.StructField("n", T.IntegerType())])
+    rows = [tuple(r) for r in csv_load_table(spark, f"{scratch}/in.csv", schema).collect()]
+    assert rows == [('Big "X", wide', 9007199254740993, 2), ("plain", None, None)]
