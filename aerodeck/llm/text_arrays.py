@@ -21,7 +21,7 @@ WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 NOT_LETTER = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 
 
-def blocks(texts: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole documents of about ``limit`` bytes.
 
     Yields the first row's index, the bytes, and where each document begins
@@ -55,7 +55,7 @@ def running_hash(data: np.ndarray) -> np.ndarray:
     """The sums from which ``span_hash`` takes the hash of any span of ``data``."""
     global _powers
     if _powers.shape[1] <= len(data):
-        factors = np.full((2, max(len(data) + 1, 1 << 22)), _BASE, dtype=np.uint64)
+        factors = np.full((2, max(len(data) + 1, 1 << 20)), _BASE, dtype=np.uint64)
         factors[1] = pow(_BASE, -1, 2**64)
         factors[:, 0] = 1
         _powers = np.cumprod(factors, axis=1, dtype=np.uint64)
