@@ -51,21 +51,28 @@ def min_hashes(shingles: np.ndarray, begins: np.ndarray, count: int = HASHES) ->
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """doc_id, a hash of the whole shingle set, and the bands of MinHash values; rows without words are left out."""
+    """doc_id, a hash of the whole shingle set, and the bands of MinHash values of every row.
+
+    A row without words or without a doc_id has a null hash and no bands.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shingles, begins in shingle_sets(batch.column("text")):
-                some = np.flatnonzero(np.diff(begins))
-                if not len(some):
-                    continue
-                values = min_hashes(shingles, begins[some], BANDS * ROWS).reshape(len(some), BANDS, ROWS)
-                bands = text_arrays.mix((values * _factors[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-                whole = np.add.reduceat(text_arrays.mix(shingles), begins[some])
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * BANDS, pa.int32()), pa.array(bands.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(some + row)), pa.array(whole.view(np.int64)), lists], ["doc_id", "shingles", "bands"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").mapInArrow(sketch, "doc_id long, shingles long, bands array<long>")
+                filled = np.diff(begins) > 0
+                some, whole = np.flatnonzero(filled), np.zeros(len(filled), dtype=np.uint64)
+                bands = np.zeros((0, BANDS), dtype=np.uint64)
+                if len(some):
+                    values = min_hashes(shingles, begins[some], BANDS * ROWS).reshape(len(some), BANDS, ROWS)
+                    bands = text_arrays.mix((values * _factors[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+                    whole[some] = np.add.reduceat(text_arrays.mix(shingles), begins[some])
+                cuts = np.append(0, np.cumsum(filled) * BANDS)
+                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(bands.ravel().view(np.int64)))
+                hashes = pa.array(whole.view(np.int64), mask=~filled)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(filled)), hashes, lists], ["doc_id", "shingles", "bands"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), F.when(F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
+    return rows.mapInArrow(sketch, "doc_id long, shingles long, bands array<long>")
 
 
 def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
@@ -131,10 +138,11 @@ def similarity_classes(documents: DataFrame, threshold: float = 0.8, tolerance:
     similarity of ``threshold`` or more; ``class_id`` is the smallest doc_id
     that such links lead to. A text of fewer than five words is one shingle. A
     text without words, or a null one, is alone. ``doc_id`` is an integer; rows
-    without one have a null class and no links.
+    without one have a null class and no links. Repeated rows link to each
+    other; different texts under one doc_id share their class and links.
     """
     sketched = stage(sketches(documents), "shingle-sketches")
-    sets = sketched.groupBy("shingles").agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.min("bands").alias("bands"))
+    sets = sketched.where("shingles IS NOT NULL").groupBy("shingles").agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.min("bands").alias("bands"))
     sets = stage(sets, "shingle-classes")
     bands = sets.select("member", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("member").alias("least"), F.count("*").alias("n")).where("n > 1")
@@ -144,20 +152,25 @@ def similarity_classes(documents: DataFrame, threshold: float = 0.8, tolerance:
     # Groups of up to a block share a unit of work with others; larger ones become pairs of blocks.
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     units = max(1, (groups.count() + BLOCK - 1) // BLOCK)
-    member = groups.join(sizes, "component").join(sets.select(F.col("member").alias("node"), "copies"), "node")
+    member = groups.join(sizes, "component").join(sets.select(F.col("member").alias("node"), "shingles", "copies"), "node")
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     member = member.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("a"), F.greatest("part", other).alias("b")))
     unit = F.when(F.col("parts") == 1, F.struct(F.pmod(F.xxhash64("component"), F.lit(units)).alias("of"), F.lit(-1).alias("a"), F.lit(-1).alias("b")))
     unit = unit.otherwise(F.struct(F.col("component").alias("of"), F.col("pair.a").alias("a"), F.col("pair.b").alias("b")))
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(member, "node")
-    work = texts.withColumn("pair", F.explode(pairs)).select(unit.alias("unit"), "node", "component", "copies", "part", "text")
+    work = texts.withColumn("pair", F.explode(pairs)).select(unit.alias("unit"), "node", "shingles", "component", "copies", "part", "text")
     matches = least_matches(threshold, tolerance)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
-        node, part = table.column("node").to_numpy(), table.column("part").to_numpy()
         sets = [s for _, all_sets, begins in shingle_sets(table.column("text").combine_chunks()) for s in np.split(all_sets, begins[1:-1])]
+        # Where a doc_id is repeated, its rows may hold another text than the class, or the same once more.
+        hashes = np.array([text_arrays.mix(s).sum(dtype=np.uint64) for s in sets]).view(np.int64)
+        own = np.flatnonzero(hashes == table.column("shingles").to_numpy())
+        own = np.sort(own[np.unique(hashes[own], return_index=True)[1]])
+        table, sets = table.take(pa.array(own)), [sets[i] for i in own]
+        node, part = table.column("node").to_numpy(), table.column("part").to_numpy()
         a, b = table.column("unit")[0].as_py()["a"], table.column("unit")[0].as_py()["b"]
         every = np.arange(len(node))
         sides = [(every, every)] if a == b else [(every[part == a], every[part == b]), (every[part == b], every[part == a])]
@@ -176,8 +189,7 @@ def similarity_classes(documents: DataFrame, threshold: float = 0.8, tolerance:
         F.coalesce("component", "member").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    found = sketched.select("doc_id", "shingles").join(judged, "shingles").drop("shingles")
-    joined = documents.select(F.col("doc_id").cast("long")).join(found, "doc_id", "left")
+    joined = sketched.select("doc_id", "shingles").join(judged, "shingles", "left")
     return joined.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 

@@ -61,27 +61,35 @@ def permuted(index: Column, count: Column, key: Column, seed: int) -> Column:
     return F.aggregate(F.array(*[F.lit(i) for i in range(ROUNDS)]), index, swap)
 
 
+def text_key() -> Column:
+    """A hash by which a document is found again, also without a doc_id."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def draw_mixture(documents: DataFrame, shards: int = 64, seed: int = 17, **targets) -> tuple[DataFrame, DataFrame]:
     """The mix as ranges of words, and the sizes and targets behind it.
 
     Needs ``doc_id``, ``text`` and ``source``; a null text has no words, a null
     source is a source of its own. The first result has a row for each piece of
     a document in a drawn block: shard, turn (how often the source had been
-    drawn in full), doc_id, first_word (from 0) and n_words. The second has doc_id,
-    size, source_size and target of every document. ``targets`` go to
-    ``source_targets``.
+    drawn in full), row, first_word (from 0) and n_words. The second has row,
+    text_key, doc_id, size, source_size and target of every document. ``row``
+    numbers the documents, so a doc_id may be null or repeated; ``text_key`` is
+    a hash of doc_id, source and text. ``targets`` go to ``source_targets``.
     """
-    sizes = stage(documents.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size")), "mixture-sizes")
+    size = F.size(words_of(F.col("text"))).cast("long").alias("size")
+    sizes = stage(documents.select(F.monotonically_increasing_id().alias("row"), text_key().alias("text_key"), "doc_id", "source", size), "mixture-sizes")
     sources = stage(source_targets(sizes, **targets), "mixture-sources")
     same = sizes["source"].eqNullSafe(sources["source"])
-    measured = sizes.join(sources, same).select("doc_id", "size", "_source", "source_size", "target")
+    measured = sizes.join(sources, same).select("row", "text_key", "doc_id", "size", "_source", "source_size", "target")
 
-    laid = sum_before(measured.where("size > 0").select("doc_id", "size", "_source"), "_source", ["doc_id", "size"], "size", "_start")
+    # Rows lie in the order of what they hold; the number only tells equal ones apart.
+    laid = sum_before(measured.where("size > 0").select("row", "text_key", "size", "_source"), "_source", ["text_key", "size"], "size", "_start")
     end = F.col("_start") + F.col("size")
     blocks = F.sequence(F.floor(F.col("_start") / BLOCK), F.floor((end - 1) / BLOCK))
     begins = F.greatest(F.col("_start"), F.col("_block") * BLOCK)
     pieces = laid.withColumn("_block", F.explode(blocks)).select(
-        "_source", "_block", "doc_id",
+        "_source", "_block", "row",
         (begins - F.col("_start")).alias("first_word"),
         (F.least(end, (F.col("_block") + 1) * BLOCK) - begins).alias("n_words"),
     )
@@ -107,8 +115,8 @@ def draw_mixture(documents: DataFrame, shards: int = 64, seed: int = 17, **targe
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes from every document of ``root``, repeats counted, and its source's target."""
     drawn, measured = draw_mixture(read_table(spark, root, "documents"))
-    taken = drawn.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    joined = measured.join(taken, "doc_id", "left")
+    taken = drawn.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    joined = measured.join(taken, "row", "left")
     return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
@@ -118,12 +126,14 @@ def mixture_texts(documents: DataFrame, **targets) -> DataFrame:
     A document whose source is drawn twice appears twice. Where only some of
     its blocks are drawn, ``text`` holds their words, and ``n_chars``, if there
     is one, their length; a document drawn in full keeps its text as it is.
+    Repeated rows all get what is drawn for the first of them.
     """
     drawn, measured = draw_mixture(documents, **targets)
     ranges = F.sort_array(F.collect_list(F.struct("first_word", F.col("n_words").cast("int").alias("n_words"))))
-    taken = drawn.groupBy("doc_id", "turn").agg(ranges.alias("_ranges"), F.sum("n_words").alias("_taken"))
-    taken = taken.join(measured.select("doc_id", "size"), "doc_id").select("doc_id", "_ranges", (F.col("_taken") == F.col("size")).alias("_whole"))
-    joined = documents.join(taken, "doc_id").withColumn("_words", words_of(F.col("text")))
+    taken = drawn.groupBy("row", "turn").agg(ranges.alias("_ranges"), F.sum("n_words").alias("_taken"))
+    first = measured.groupBy(F.col("text_key").alias("_key")).agg(F.min("row").alias("row"), F.min("size").alias("size"))
+    taken = taken.join(first, "row").select("_key", "_ranges", (F.col("_taken") == F.col("size")).alias("_whole"))
+    joined = documents.withColumn("_key", text_key()).join(taken, "_key").withColumn("_words", words_of(F.col("text")))
     words = F.flatten(F.transform("_ranges", lambda r: F.slice("_words", (r["first_word"] + 1).cast("int"), r["n_words"])))
     mixed = joined.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(words, " ")))
     if "n_chars" in documents.columns:

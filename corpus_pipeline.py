@@ -21,10 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest doc_id."""
-    classes = similarity_join.similarity_classes(docs)
-    copies = stage(classes.where("class_id != doc_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest doc_id.
+
+    Of rows that are repeated with their doc_id one stays. Rows without a doc_id all stay.
+    """
+    classes = similarity_join.similarity_classes(docs).where("doc_id IS NOT NULL")
+    counts = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
+    marked = stage(counts.where("class_id != doc_id OR n > 1"), "near-copies")
+    repeated = stage(marked.where("class_id = doc_id").select("doc_id"), "repeated-ids")
+    single = docs.join(marked.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return single.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct())
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, documents, texts,
 
 def test_mix_comes_near_targets_and_repeats_no_document_twice_over(documents, empty):
     drawn, measured = source_mixing.draw_mixture(documents)
-    taken = drawn.groupBy("doc_id").sum("n_words").toPandas().set_index("doc_id")["sum(n_words)"]
-    rows = measured.toPandas().set_index("doc_id")
+    taken = drawn.groupBy("row").sum("n_words").toPandas().set_index("row")["sum(n_words)"]
+    rows = measured.toPandas().set_index("row")
     rows["taken"] = taken.reindex(rows.index).fillna(0)
     assert (rows.taken <= 2 * rows["size"]).all()
     for _, source in rows.groupby("source_size"):
