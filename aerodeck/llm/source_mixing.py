@@ -97,9 +97,11 @@ def draw_mixture(documents: DataFrame, shards: int = 64, seed: int = 17, **targe
     count = F.ceil(F.col("source_size") / BLOCK)
     whole = F.floor(F.col("target") / F.col("source_size"))
     draws = whole * count + F.round((F.col("target") - whole * F.col("source_size")) / BLOCK).cast("long")
+    # Few rows become many draws, which Spark can't foresee: it would compute them in one task and broadcast them.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
         sources.where("source_size > 0").select("_source", count.alias("_count"), draws.alias("_draws")).where("_draws > 0")
-        .withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_draws") - 1, F.lit(DRAWS_PER_ROW)))).repartition(F.col("_source"), F.col("_from"))
+        .withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_draws") - 1, F.lit(DRAWS_PER_ROW)))).repartition(tasks, "_source", "_from")
         .withColumn("_draw", F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + DRAWS_PER_ROW, F.col("_draws")) - 1)))
     )
     turn = F.floor(F.col("_draw") / F.col("_count"))
@@ -109,7 +111,7 @@ def draw_mixture(documents: DataFrame, shards: int = 64, seed: int = 17, **targe
         turn.cast("int").alias("turn"),
         permuted(F.col("_draw") % F.col("_count"), F.col("_count"), F.struct("_source", turn), seed).alias("_block"),
     )
-    return drawn.join(pieces, ["_source", "_block"]).drop("_source", "_block"), measured.drop("_source")
+    return drawn.hint("merge").join(pieces, ["_source", "_block"]).drop("_source", "_block"), measured.drop("_source")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
