@@ -31,11 +31,9 @@ RECORDS_PER_FILE = 20_000
 def payload_digest(payload: Column) -> Column:
     """The SHA-1 of a payload in base 32, as WARC headers write it."""
     digest = F.sha1(payload)
-    letters = []
-    for i in range(0, 40, 5):  # five hexadecimal digits make four letters
-        bits = F.conv(F.substring(digest, i + 1, 5), 16, 10).cast("int")
-        letters += [F.substring(F.lit(BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)]
-    return F.concat(*letters)
+    # Ten hexadecimal digits make eight of base 32, which Spark writes as 0-9 and A-V.
+    digits = [F.lpad(F.conv(F.substring(digest, i, 10), 16, 32), 8, "0") for i in range(1, 41, 10)]
+    return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
 def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -76,15 +74,18 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) to new archive files in the folder ``path``.
 
     A null html is an empty payload, a null url is left out. Rows without a
-    page_id are skipped, as no record could refer to them.
+    page_id are skipped, as no record could refer to them. A repeated row gives
+    a record each time.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.where("page_id IS NOT NULL").select(
         "page_id", "url", payload.alias("_payload"), payload_digest(payload).alias("payload_digest"),
         F.octet_length(payload).cast("long").alias("payload_bytes"),
     )
-    verdicts = resolve_revisits(rows.select("page_id", "payload_digest", "payload_bytes"), least_bytes).select("page_id", "refers_to")
-    records = rows.join(verdicts, "page_id").select(warc_record().alias("value"))
+    # A page_id may be repeated; its headers are resolved once for each payload.
+    headers = rows.select("page_id", "payload_digest", "payload_bytes").distinct()
+    verdicts = resolve_revisits(headers, least_bytes).select("page_id", "payload_digest", "refers_to")
+    records = rows.join(verdicts, ["page_id", "payload_digest"]).select(warc_record().alias("value"))
     writer = records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 

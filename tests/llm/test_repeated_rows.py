@@ -7,7 +7,7 @@ from collections import Counter
 import corpus_pipeline
 import pytest
 
-from aerodeck.llm import similarity_join, source_mixing
+from aerodeck.llm import similarity_join, source_mixing, warc_archives
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,11 @@ def test_mix_counts_each_row_by_itself(repeated):
     assert len(rows) == 25 and all(taken.get(r.row, 0) <= 2 * r.size for r in rows)
     mixed = Counter(r.doc_id for r in source_mixing.mixture_texts(repeated).collect())
     assert max(mixed[i] for i in range(20) if i not in (3, 4)) <= 2 and mixed[3] <= 6 and mixed[None] > 0
+
+
+def test_repeated_pages_give_one_record_each(spark, scratch):
+    # Invented pages: one twice, and one id with two payloads.
+    rows = [(1, "a", "same"), (1, "a", "same"), (2, "b", "same"), (2, "c", "other"), (None, "d", "same")]
+    warc_archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/repeated")
+    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc_archives.read_archives(spark, f"{scratch}/repeated").collect())
+    assert got == {(1, 4, "revisit", 2): 2, (2, 4, "response", None): 1, (2, 5, "response", None): 1}
