@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerodeck.functions.times import whole_minutes
+from aerodeck.operators.joins import join_hot_key
 from aerodeck.schemas import FLIGHT_STATUSES, HUB
 
 
@@ -25,7 +26,7 @@ def aircraft_capacity(aircraft: DataFrame, models: DataFrame) -> DataFrame:
 
 def passenger_flight_rows(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """One wide row per ticket whose flight exists, with the flight's columns repeated."""
-    return tickets.join(flights, "Flight_ID", "inner").select(
+    return join_hot_key(tickets, flights, "Flight_ID").select(
         "Flight_ID", "Flight_Status", "Aircraft_ID", "Destination_airport", "Departure_airport",
         "Departure_Time", "Arrival_Time", "Passport_No", "Citizenship", "Seat_No",
     )
@@ -57,7 +58,7 @@ def airline_passenger_totals(flights: DataFrame, tickets: DataFrame, aircraft: D
     owner = aircraft.select("Aircraft_ID", "Airline_Name")
     fl = flights.select("Flight_ID", "Aircraft_ID").join(owner, "Aircraft_ID", "left")
     per_airline = fl.groupBy("Airline_Name").agg(F.count("*").alias("flights"))
-    tk = tickets.join(fl.select("Flight_ID", "Airline_Name"), "Flight_ID", "inner")
+    tk = join_hot_key(tickets, fl.select("Flight_ID", "Airline_Name"), "Flight_ID")
     per_pax = tk.groupBy("Airline_Name", "Passport_No", "Citizenship").count()
     pax = per_pax.groupBy("Airline_Name").agg(F.sum("count").alias("tickets"), F.count("*").alias("passengers"))
     joined = per_airline.join(pax, per_airline["Airline_Name"].eqNullSafe(pax["Airline_Name"]), "left")
@@ -209,12 +210,12 @@ def check_flight_rules(flights: DataFrame, now: str = "now", hub: str = HUB) ->
     )
 
 
-def duration_quantiles(rules: DataFrame, flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+def duration_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per route: flights and approximate 50th and 90th duration percentiles."""
-    r = rules.filter(F.col("duration_minutes").isNotNull()).select("Flight_ID", "duration_minutes")
-    j = r.join(flights.select("Flight_ID", "Departure_airport", "Destination_airport"), "Flight_ID", "inner")
+    minutes = whole_minutes(F.col("Departure_Time"), F.col("Arrival_Time")).alias("duration_minutes")
+    timed = flights.select("Departure_airport", "Destination_airport", minutes).filter("duration_minutes IS NOT NULL")
     q = F.percentile_approx("duration_minutes", [0.5, 0.9], accuracy)
-    return j.groupBy("Departure_airport", "Destination_airport").agg(F.count("*").alias("flights"), q.alias("q")).select(
+    return timed.groupBy("Departure_airport", "Destination_airport").agg(F.count("*").alias("flights"), q.alias("q")).select(
         "Departure_airport", "Destination_airport", "flights",
         F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"),
     )

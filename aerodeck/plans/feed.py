@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerodeck.functions.times import parse_flight_time, text_forms
 from aerodeck.operators.feed import Feed
+from aerodeck.operators.joins import join_hot_key
 from aerodeck.sources.tables import read_input
 
 
@@ -99,7 +100,7 @@ def early_ticket_report(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("Flight_ID").agg(F.min("publish_time").alias("first_flight"))
     )
     tickets = f.ticket_messages.filter(F.col("Flight_ID").isNotNull()).select("Flight_ID", "publish_time")
-    joined = tickets.join(firsts, "Flight_ID")
+    joined = join_hot_key(tickets, firsts, "Flight_ID")
     return (
         joined.groupBy("Flight_ID", "first_flight")
         .agg(

@@ -119,7 +119,7 @@ def check_flight_rules(spark, root):
 
 def flight_duration_quantiles(spark, root):
     """Approximate median and 90th percentile of flight duration per route."""
-    return R.duration_quantiles(check_flight_rules(spark, root), feed(spark, root).flights)
+    return R.duration_quantiles(feed(spark, root).flights)
 
 
 # ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
