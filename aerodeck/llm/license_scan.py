@@ -33,6 +33,26 @@ NOTICES = [
     ("CC", "Licensed under CC BY-NC 4.0."),
     ("CC", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("proprietary", "Copyright. All rights reserved. No part of this publication may be reproduced without permission."),
+    # Headings and labels.
+    ("MIT", "MIT License"),
+    ("MIT", "License: MIT"),
+    ("Apache-2.0", "Apache License"),
+    ("Apache-2.0", "License: Apache"),
+    ("GPL", "GPL License"),
+    ("GPL", "License: GPL"),
+    ("BSD", "BSD License"),
+    ("BSD", "License: BSD"),
+    ("MPL-2.0", "MPL 2.0"),
+    ("MPL-2.0", "License: MPL"),
+    ("CC", "CC BY"),
+    ("CC", "License: CC"),
+    # How the line "SPDX-License-Identifier: ..." ends; its first words are the same for every licence.
+    ("MIT", "Identifier: MIT"),
+    ("Apache-2.0", "Identifier: Apache"),
+    ("GPL", "Identifier: GPL"),
+    ("BSD", "Identifier: BSD"),
+    ("MPL-2.0", "Identifier: MPL"),
+    ("CC", "Identifier: CC"),
 ]
 UNKNOWN = "unknown"
 FEATURES = 1 << 14
@@ -97,14 +117,15 @@ def train(documents: DataFrame, most_documents: int = 600) -> tuple[LogisticRegr
 def confirm(rows: DataFrame) -> DataFrame:
     """Add ``template_share``: the largest share of the paragraph's or the notice's words that both have.
 
-    Notices of the row's family count, or all where it has none; at least three
-    words must be shared.
+    Notices of the row's family count, or all where it has none. At least three
+    words must be shared; of a shorter notice all, in a row.
     """
     shares = []
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     for family, words in notices(rows.sparkSession).collect():
         common = F.size(F.array_intersect("words", F.array(*[F.lit(w) for w in words])))
         fewest = F.least(F.size(F.array_distinct("words")), F.lit(len(set(words))))
-        fits = F.coalesce(F.col("family") == family, F.lit(True)) & (common >= 3)
+        fits = F.coalesce(F.col("family") == family, F.lit(True)) & (line.contains(f" {' '.join(words)} ") if len(words) < 3 else common >= 3)
         shares.append(F.when(fits, common / fewest).otherwise(0.0))
     return rows.withColumn("template_share", F.greatest(*shares))
 

@@ -76,3 +76,15 @@ def test_licence_notices_are_told_apart(spark, documents):
     frame = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
     got = {(r.doc_id, r.paragraph, r.license) for r in license_scan.find_licenses(frame).collect()}
     assert got == {(i, 1, family) for i, (_, family) in notices.items()}
+
+
+def test_short_licence_notices_are_found(spark, documents):
+    notices = {
+        "MIT License": "MIT", "# Apache License": "Apache-2.0", "License: BSD": "BSD",
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: GPL-3.0-only": "GPL", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: Zlib": None, "He left MIT without a license to drive": None,
+    }
+    rows = [(200 + i, line) for i, line in enumerate(notices)]
+    frame = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.license for r in license_scan.find_licenses(frame).collect()}
+    assert got == {200 + i: family for i, family in enumerate(notices.values()) if family}
