@@ -4,13 +4,15 @@ A paragraph is a line. A logistic regression over hashed single words and word
 pairs tells licence families apart from each other and from other text. It is
 trained on pieces of known notices and on a bounded sample of the corpus's own
 paragraphs as the unknown class. The confidence from which a family counts is
-set on a second such sample, so that at most one in a thousand ordinary
-paragraphs passes. A prediction is confirmed by the words it shares with a
-notice of that family.
+set on the paragraphs of all documents, so that about one in a thousand ordinary
+ones passes. A prediction is confirmed by the words it shares with a notice of
+that family.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -56,6 +58,9 @@ NOTICES = [
 ]
 UNKNOWN = "unknown"
 FEATURES = 1 << 14
+#: A paragraph with such a share of a notice's words is no example of ordinary text.
+LIKE_A_NOTICE = 0.5
+LEAST_CONFIDENCE = 0.5
 
 
 def notice_words(text: Column) -> Column:
@@ -87,47 +92,45 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "family string, text string").select("family", notice_words(F.col("text")).alias("words"))
 
 
-def train(documents: DataFrame, most_documents: int = 600) -> tuple[LogisticRegressionModel, list[str], float]:
-    """The classifier, its families by class number, and the least confidence.
+def train(documents: DataFrame, most_documents: int = 600) -> tuple[LogisticRegressionModel, list[str]]:
+    """The classifier, and its families by class number.
 
     The unknown class is learned from the paragraphs of ``most_documents``
-    documents, chosen by a hash of their id; every other one of them is held
-    back to set the confidence. Those that read like a notice are left out.
+    documents, chosen by a hash of their id. Those that read like a notice are
+    left out.
     """
     spark = documents.sparkSession
     known = notices(spark)
     sample = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
     found = paragraphs(documents.join(F.broadcast(sample), "doc_id", "left_semi"))
-    ordinary = stage(confirm(found.withColumn("family", F.lit(None).cast("string"))).where("template_share < 0.5").select("doc_id", "words"), "ordinary-paragraphs")
+    ordinary = found.where(template_share() < LIKE_A_NOTICE).select(F.lit(UNKNOWN), "words")
     # Pieces of a notice stand for notices that are cut short or reworded.
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - 3, F.lit(1))))
     pieces = known.withColumn("_start", starts).withColumn("_length", F.explode(F.array(*[F.lit(n) for n in (4, 6, 9, 14, 40)])))
     pieces = pieces.select("family", F.slice("words", F.col("_start"), F.col("_length")).alias("words")).distinct()
     families = [UNKNOWN, *dict.fromkeys(family for family, _ in NOTICES)]
     number = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")) - 1
-    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
-    rows = pieces.union(ordinary.where(half).select(F.lit(UNKNOWN), "words"))
-    training = stage(hashed(rows).select(number.cast("double").alias("label"), "features").coalesce(1), "notice-training")
-    model = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial").fit(training)
-    held_back = model.transform(hashed(ordinary.where(~half))).select((1 - vector_to_array("probability")[0]).alias("confidence"))
-    least = held_back.agg(F.percentile("confidence", F.lit(0.999))).first()[0]
-    return model, families, max(0.5, least or 0.0)
+    training = stage(hashed(pieces.union(ordinary)).select(number.cast("double").alias("label"), "features").coalesce(1), "notice-training")
+    return LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial").fit(training), families
 
 
-def confirm(rows: DataFrame) -> DataFrame:
-    """Add ``template_share``: the largest share of the paragraph's or the notice's words that both have.
+def template_share(family: Column | None = None) -> Column:
+    """The largest share of the paragraph's or the notice's words that both have.
 
-    Notices of the row's family count, or all where it has none. At least three
-    words must be shared; of a shorter notice all, in a row.
+    Notices of ``family`` count, or all without one. At least three words must
+    be shared; of a shorter notice all, in a row.
     """
     shares = []
     line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    for family, words in notices(rows.sparkSession).collect():
-        common = F.size(F.array_intersect("words", F.array(*[F.lit(w) for w in words])))
-        fewest = F.least(F.size(F.array_distinct("words")), F.lit(len(set(words))))
-        fits = F.coalesce(F.col("family") == family, F.lit(True)) & (line.contains(f" {' '.join(words)} ") if len(words) < 3 else common >= 3)
-        shares.append(F.when(fits, common / fewest).otherwise(0.0))
-    return rows.withColumn("template_share", F.greatest(*shares))
+    for name, text in NOTICES:
+        words = re.findall(r"[^\W_]+", text.lower())
+        if len(words) < 3:
+            fits, share = line.contains(f" {' '.join(words)} "), F.lit(1.0)
+        else:
+            common = F.size(F.array_intersect("words", F.array(*[F.lit(w) for w in words])))
+            fits, share = common >= 3, common / F.least(F.size(F.array_distinct("words")), F.lit(len(set(words))))
+        shares.append(F.when(fits if family is None else (family == name) & fits, share).otherwise(0.0))
+    return F.greatest(*shares)
 
 
 def find_licenses(documents: DataFrame, least_share: float = 0.6) -> DataFrame:
@@ -136,12 +139,19 @@ def find_licenses(documents: DataFrame, least_share: float = 0.6) -> DataFrame:
     Needs doc_id and text. Documents that are null, empty or without a notice
     give no rows; a notice given twice gives two.
     """
-    model, families, least = train(documents)
-    scored = model.transform(hashed(paragraphs(documents))).withColumn("confidence", 1 - vector_to_array("probability")[0])
+    model, families = train(documents)
     family = F.get(F.array(*[F.lit(f) for f in families]), F.col("prediction").cast("int"))
-    named = scored.where((F.col("prediction") > 0) & (F.col("confidence") >= least)).withColumn("family", family)
-    confirmed = confirm(named).where(F.col("template_share") >= least_share)
-    return confirmed.select("doc_id", "paragraph", F.col("family").alias("license"), "confidence", "template_share")
+    scored = model.transform(hashed(paragraphs(documents))).select("doc_id", "paragraph", "words", family.alias("license"), (1 - vector_to_array("probability")[0]).alias("confidence"))
+    # What the classifier takes for ordinary text is not compared with the notices.
+    likely = F.col("confidence") >= LEAST_CONFIDENCE
+    judged = stage(scored.select(
+        "doc_id", "paragraph", "license", "confidence",
+        F.when(likely, template_share(F.col("license"))).otherwise(0.0).alias("template_share"),
+        F.when(likely, template_share() < LIKE_A_NOTICE).otherwise(True).alias("ordinary"),
+    ), "judged-paragraphs")
+    least = judged.where("ordinary").agg(F.percentile_approx("confidence", 0.999)).first()[0]
+    confirmed = judged.where((F.col("license") != UNKNOWN) & (F.col("confidence") >= max(LEAST_CONFIDENCE, least or 0.0)) & (F.col("template_share") >= least_share))
+    return confirmed.drop("ordinary")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

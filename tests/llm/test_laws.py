@@ -88,3 +88,16 @@ def test_short_licence_notices_are_found(spark, documents):
     frame = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
     got = {r.doc_id: r.license for r in license_scan.find_licenses(frame).collect()}
     assert got == {200 + i: family for i, family in enumerate(notices.values()) if family}
+
+
+def test_two_odd_lines_hide_no_licence_notice(spark):
+    # Invented lines of random words; the two odd ones name many licences but read like no notice.
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choice(words) for _ in range(12))) for i in range(4000)]
+    order = sorted(spark.range(4000).selectExpr("xxhash64(id)", "pmod(xxhash64(id, 1), 2)", "id").collect())
+    for odd in [r.id for r in order if r[1] == 1][:2]:
+        rows[odd] = (odd, "apache mozilla gnu creative")
+    rows.append((5000, f"{' '.join(words[:8])} released under the mit license {' '.join(words[8:16])}"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert (5000, "MIT") in {(r.doc_id, r.license) for r in license_scan.find_licenses(frame).collect()}
