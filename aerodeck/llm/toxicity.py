@@ -5,7 +5,8 @@ share terms; all are 64-bit hashes. A factorization machine gives each term a
 weight and a short vector, and each pair of terms the product of their
 vectors: an insult next to a group's name can weigh more than the two apart.
 It is trained on a bounded sample of labelled documents, over the terms that
-tell the labels apart best in that sample. Scoring reads every whole text.
+tell the labels apart best in that sample, alone or in a pair. Scoring reads
+every whole text.
 """
 
 from __future__ import annotations
@@ -36,6 +37,26 @@ def document_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield row, len(offsets) - 1, np.concatenate(hashes), np.concatenate(documents)
 
 
+def in_telling_pairs(x: np.ndarray, labels: np.ndarray, least: float = 20.0, block: int = 512) -> np.ndarray:
+    """Which columns of the 0-1 matrix ``x`` form a pair that goes with the label otherwise than either column alone.
+
+    A pair tells something when its share of the label lies so far outside the
+    range of its two columns' shares that chance explains it with at most exp(-``least``).
+    """
+    positive = x[labels > 0]
+    share = positive.sum(0) / np.maximum(x.sum(0), 1)
+    found = np.zeros(x.shape[1], dtype=bool)
+    for begin in range(0, x.shape[1], block):
+        part = slice(begin, begin + block)
+        both = x[:, part].T @ x
+        of_both = positive[:, part].T @ positive / np.maximum(both, 1)
+        ours = share[part, None]
+        nearest = np.clip(of_both, np.minimum(ours, share), np.maximum(ours, share))
+        surprise = lambda p, q: p * np.log(np.maximum(p, 1e-9) / np.maximum(q, 1e-9))
+        found |= (both * (surprise(of_both, nearest) + surprise(1 - of_both, 1 - nearest)) > least).any(axis=0)
+    return found
+
+
 class FactorizationMachine:
     """Second-order factorization machine for a yes-or-no label over present terms."""
 
@@ -55,10 +76,11 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
     @classmethod
-    def fit(cls, hashes: np.ndarray, documents: np.ndarray, labels: np.ndarray, most_terms: int = 1024,
+    def fit(cls, hashes: np.ndarray, documents: np.ndarray, labels: np.ndarray, most_terms: int = 1024, most_neutral: int = 2048,
             least_documents: int = 2, factors: int = 8, steps: int = 200, decay: float = 1e-4) -> FactorizationMachine:
         """Fit by Adam on the logistic loss, both labels weighing the same, over the terms most associated with the labels.
 
+        Of the ``most_neutral`` most frequent other terms, those count that tell something in a pair.
         With fewer than two labels there is nothing to tell apart: every score
         is then the share of the label in the sample, or 0 without a sample.
         """
@@ -75,12 +97,16 @@ class FactorizationMachine:
         strength = np.abs(positive - count * share) / np.sqrt(count * share * (1 - share))
         strength[count < least_documents] = 0
         chosen = np.sort(np.argsort(-strength, kind="stable")[:most_terms])
-        chosen = chosen[strength[chosen] > 3]
+        alone = chosen[strength[chosen] > 3]
+        others = np.argsort(-np.where((strength > 3) | (count < least_documents), 0, count), kind="stable")[:most_neutral]
+        chosen = np.union1d(alone, others)
         place = np.full(len(terms), -1)
         place[chosen] = np.arange(len(chosen))
         x = np.zeros((len(labels), len(chosen)), dtype=np.float32)
         used = place[column] >= 0
         x[documents[used], place[column][used]] = 1
+        telling = np.isin(chosen, alone) | in_telling_pairs(x, labels)
+        chosen, x = chosen[telling], x[:, telling]
         balance = np.where(labels > 0, 0.5 / labels.sum(), 0.5 / (len(labels) - labels.sum()))
         random = np.random.default_rng(1)
         values = [np.zeros(1), np.zeros(len(chosen)), random.normal(0, 0.01, (len(chosen), factors))]

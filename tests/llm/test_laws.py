@@ -59,6 +59,22 @@ def test_toxic_terms_are_learned(spark, documents, empty):
     assert max(r.score for r in toxicity.score(documents, nothing).collect()) < 0.01
 
 
+def test_a_pair_of_harmless_words_can_be_toxic(spark):
+    # Invented words and labels: "purple" and "otters" are harmless apart and toxic together.
+    rng = random.Random(4)
+    rows = []
+    for i in range(3000):
+        words = [rng.choice("lorem ipsum dolor sit amet consectetur elit sed".split()) for _ in range(30)]
+        kind = i % 20
+        words[3:3] = ["purple", "otters"] if kind == 0 else ["snotgoblin"] if kind < 10 else ["purple"] if kind == 10 else ["otters"] if kind == 11 else []
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(kind < 10)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.where("doc_id < 2000"), frame.select("doc_id", "toxic"))
+    held_out = toxicity.score(frame.where("doc_id >= 2000"), model).collect()
+    assert all((r.score >= 0.7) == bool(r.toxic) for r in held_out)
+
+
 def test_benchmark_items_are_found_in_any_case(spark, documents, texts, empty):
     items = {1: texts[4], 2: " ".join(texts[5].split()[:30]), 3: "nowhere to be seen in any of the texts here", 4: None, 5: "...", 6: texts[70]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
