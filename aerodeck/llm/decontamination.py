@@ -29,9 +29,9 @@ OVERLAP_WORDS = 3
 
 
 def plain_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For each block of texts: first row, number of rows, and the hashes of letter runs with their documents."""
+    """For each block of texts: first row, number of rows, and the hashes of runs of letters and digits with their documents."""
     for row, data, offsets in text_arrays.blocks(texts):
-        starts, ends, document = text_arrays.words(data, offsets, text_arrays.NOT_LETTER)
+        starts, ends, document = text_arrays.words(data, offsets, text_arrays.NOT_LETTER_OR_DIGIT)
         yield row, len(offsets) - 1, text_arrays.span_hash(text_arrays.running_hash(data), starts, ends), document
 
 
@@ -123,12 +123,12 @@ def find_items(documents: DataFrame, benchmark: DataFrame, keep: list[str] | Non
     Each is a struct of item_id, score (BM25 as a share of the item's score on
     itself), question_overlap and answer_overlap, the best passage counting.
     ``benchmark`` has item_id and text; an item's first ``question_share`` of
-    words is its question. Items and texts that are null or without letters
-    match nothing. The columns in ``keep`` (all by default) pass through.
+    words is its question. Items and texts that are null or without letters and
+    digits match nothing. The columns in ``keep`` (all by default) pass through.
     """
     kept = [c for c in keep or documents.columns if c != "items"]
     # Item ids stay text while searching, as they may be of any type.
-    items = benchmark.select("item_id", F.lower("text").alias("text")).where(F.col("text").rlike(r"[A-Za-z\x{80}-\x{10FFFF}]") & F.col("item_id").isNotNull())
+    items = benchmark.select("item_id", F.lower("text").alias("text")).where(F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]") & F.col("item_id").isNotNull())
     kind = benchmark.schema["item_id"].dataType.simpleString()
     hit = f"array<struct<item_id: {kind}, score: double, question_overlap: double, answer_overlap: double>>"
     result = documents.select(*kept, F.lower("text").alias("_text"), F.expr(f"CAST(array() AS {hit})").alias("items"))

@@ -19,6 +19,7 @@ _powers = np.ones((2, 1), dtype=np.uint64)
 
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 NOT_LETTER = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
+NOT_LETTER_OR_DIGIT = NOT_LETTER & ~np.isin(np.arange(256), range(48, 58))
 
 
 def blocks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

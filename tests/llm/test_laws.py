@@ -117,3 +117,11 @@ def test_two_odd_lines_hide_no_licence_notice(spark):
     rows.append((5000, f"{' '.join(words[:8])} released under the mit license {' '.join(words[8:16])}"))
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     assert (5000, "MIT") in {(r.doc_id, r.license) for r in license_scan.find_licenses(frame).collect()}
+
+
+def test_numbers_count_in_benchmark_items(spark):
+    items = [(1, "23 + 45 = 68"), (2, "Tom has 12 red apples and buys 30 more, how many apples are there? 42"), (3, "a wholly different question about rivers and lakes")]
+    texts = {1: "we know that 23 + 45 = 68 holds", 2: "we know that 23 + 45 = 99 fails", 3: f"so {items[1][1]} indeed", 4: "so Tom has 17 red apples and buys 50 more, how many apples are there? 67 indeed"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.find_items(frame, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, i.item_id) for r in found.collect() for i in r["items"]} == {(1, 1), (3, 2)}
