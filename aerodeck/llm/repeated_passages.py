@@ -77,29 +77,40 @@ def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def by_name(apply: Callable[[pa.Table], pa.RecordBatch], most_rows: int | None = None) -> Callable:
-    """Feed rows sorted by name to ``apply`` in tables of whole names; one with over ``most_rows`` rows may be cut."""
+    """Feed rows sorted by name to ``apply`` in tables of whole names.
+
+    With ``most_rows`` a name with more rows may be cut; ``apply`` is then also told which names of the table are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        cuts: list[int] = []
+        give = lambda parts: apply(pa.Table.from_batches(parts).combine_chunks(), *([cuts] if most_rows else []))
         for batch in batches:
+            if not batch.num_rows:
+                continue
             names = batch.column("name").to_numpy()
-            cut = int(np.searchsorted(names, names[-1])) if len(names) else 0
+            cut = int(np.searchsorted(names, names[-1]))
             if cut == 0 and not (most_rows and sum(b.num_rows for b in held) > most_rows):
                 held.append(batch)
                 continue
-            yield apply(pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks())
-            held = [batch.slice(cut)]
+            last = [] if cut else [int(names[0])]
+            cuts += last
+            yield give([*held, batch.slice(0, cut)])
+            held, cuts = [batch.slice(cut)], last
         if held:
-            yield apply(pa.Table.from_batches(held).combine_chunks())
+            yield give(held)
 
     return run
 
 
-def repeated_names(table: pa.Table) -> pa.RecordBatch:
+def repeated_names(table: pa.Table, cuts: list[int]) -> pa.RecordBatch:
     """Rows whose name occurs again, sorted by name and surroundings.
 
-    ``copies`` is null where the surroundings are always the same, else how often
-    they occur, at the first row that has them, and 0 at the others.
+    ``copies`` is null where the same surroundings came before or are the only
+    ones, as all passages in them are repeated. Else it says how often they occur
+    in the table. Names in ``cuts`` have more rows elsewhere, so none of them is
+    single, and their surroundings are never taken for the only ones.
     """
     name, around = table.column("name").to_numpy(), table.column("around").to_numpy()
     new_name = np.ones(len(name), dtype=bool)
@@ -107,10 +118,11 @@ def repeated_names(table: pa.Table) -> pa.RecordBatch:
     new = new_name.copy()
     new[1:] |= around[1:] != around[:-1]
     of = np.cumsum(new_name) - 1
-    settled = np.bincount(of, new)[of] == 1
+    cut = np.isin(name, cuts)
+    settled = ~new | (np.bincount(of, new)[of] == 1) & ~cut
     copies = np.zeros(len(name), dtype=np.int64)
     copies[new] = np.diff(np.append(np.flatnonzero(new), len(name)))
-    keep = pa.array(np.bincount(of)[of] > 1)
+    keep = pa.array((np.bincount(of)[of] > 1) | cut)
     kept = table.append_column("copies", pa.array(copies, mask=settled)).filter(keep).combine_chunks()
     return kept.to_batches()[0] if kept.num_rows else pa.RecordBatch.from_pylist([], kept.schema)
 
@@ -195,7 +207,7 @@ def remove_repeats(documents: DataFrame, keep: list[str] | None = None) -> DataF
     suffixes = named.repartition("name").sortWithinPartitions("name", "around")
     again = stage(suffixes.mapInArrow(by_name(repeated_names, 100_000), "name long, around long, _row long, place long, copies long"), "repeated-samples")
 
-    open_names = again.where("copies > 0").groupBy("_row").agg(F.collect_list(F.struct("name", "around", "copies", "place")).alias("suffixes"))
+    open_names = again.where("copies IS NOT NULL").groupBy("_row").agg(F.collect_list(F.struct("name", "around", "copies", "place")).alias("suffixes"))
     around = texts.join(open_names, "_row").select(F.col("_text").alias("text"), "suffixes").mapInArrow(surroundings, "name long, around long, copies long, before binary, after binary")
     induced = around.repartition("name").sortWithinPartitions("name", "after").mapInArrow(by_name(induce), "name long, around long, passages binary")
 

@@ -37,6 +37,16 @@ def test_passages_that_occur_again_are_removed(documents, texts, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_a_variant_of_very_many_copies_loses_the_passage(spark):
+    # Invented texts: more copies than are judged at once, and for each letter a corpus with one longer variant.
+    passage = "".join(chr(97 + k * k % 23) + str(k) for k in range(100))[:200]
+    for letter in "ab":
+        copies = spark.range(110_000).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text"))
+        variant = spark.createDataFrame([(-1, passage + letter)], "doc_id long, text string")
+        sizes = repeated_passages.remove_repeats(copies.union(variant), ["doc_id"]).groupBy(F.col("doc_id") < 0, F.octet_length("kept")).count()
+        assert {tuple(r) for r in sizes.collect()} == {(False, 0, 110_000), (True, 1, 1)}
+
+
 def test_similar_documents_match_all_pairs(documents, texts, empty):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for i, w in words.items() if w}
