@@ -96,3 +96,27 @@ def shingle_hashes(hashes: np.ndarray, document: np.ndarray, size: int) -> tuple
     last = np.cumsum(counts)[document] if n else np.zeros(0, dtype=np.int64)
     keep = (np.arange(n) + size <= last) | (first & (counts[document] < size) if n else first)
     return mix(total[keep]), document[keep]
+
+
+def windows(texts: pa.Array, separator: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like ``blocks``, but a text far over ``limit`` comes in several parts, each ending at a separator.
+
+    The parts follow each other with the same first row.
+    """
+    for row, data, offsets in blocks(texts, limit):
+        at = 0
+        while len(data) - at > 2 * limit:
+            end = at + limit
+            while end < len(data) and not (found := separator[data[end : end + limit]]).any():
+                end += limit
+            end = min(len(data), end + int(np.argmax(found)) if end < len(data) else end)
+            yield row, data[at:end], np.array([0, end - at])
+            at = end
+        yield row, data[at:], offsets if at == 0 else np.array([0, len(data) - at])
+
+
+def expand(begins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of the lists ``rows``: to which of ``rows`` each belongs, and its place; list i begins at ``begins[i]``."""
+    sizes = begins[rows + 1] - begins[rows]
+    owner = np.repeat(np.arange(len(rows)), sizes)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + begins[rows][owner]
