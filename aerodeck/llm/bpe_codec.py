@@ -28,8 +28,8 @@ from aerodeck.llm.staging import read_table
 
 #: Runs without white space; Python also counts four separator characters as white space, Unicode doesn't.
 PIECE, BLANK = re.compile(r"[\S\x1c-\x1f]+"), re.compile(r"[^\S\x1c-\x1f]")
-#: Characters of a text that are handled at once, bytes of text in one result batch, and pieces remembered.
-WINDOW, BATCH, REMEMBERED = 1 << 20, 4 << 20, 400_000
+#: Characters of a text that are handled at once, bytes of ids in one result batch, and pieces and words remembered.
+WINDOW, BATCH, PIECES, WORDS = 1 << 20, 4 << 20, 400_000, 1_200_000
 
 
 class Codec:
@@ -108,8 +108,9 @@ class Codec:
             pieces = PIECE.findall(text, at, stop)
             self.learn(list(set(pieces).difference(self.pieces)))
             ids.append(b"".join(map(self.pieces.__getitem__, pieces)))
-            if len(self.pieces) > REMEMBERED:
+            if len(self.pieces) > PIECES:
                 self.pieces.clear()
+            if len(self.words) > WORDS:
                 self.words.clear()
             at = stop
         return b"".join(ids)

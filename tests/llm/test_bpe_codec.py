@@ -48,7 +48,8 @@ def test_long_texts_are_encoded_window_by_window(vocabulary, library, monkeypatc
     codes, text = bpe_codec.Codec(vocabulary), "some words, and more words " * 40 + "x" * 3000
     whole = codes.encode(text)
     monkeypatch.setattr(bpe_codec, "WINDOW", 50)
-    monkeypatch.setattr(bpe_codec, "REMEMBERED", 2)
+    monkeypatch.setattr(bpe_codec, "PIECES", 2)
+    monkeypatch.setattr(bpe_codec, "WORDS", 2)
     assert codes.encode(text) == whole == array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
 
 
