@@ -18,3 +18,13 @@ def join_hot_key(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
     dealt = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(SALTS)).cast("int"))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def mark_keys(rows: DataFrame, keys: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """Add ``out``: whether a row's ``columns`` are among ``keys``, with every key spread over several tasks.
+
+    ``keys`` has one row for each key; a null equals nothing.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    repeated = keys.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), F.lit(True).alias(out))
+    return dealt.join(repeated, [*columns, "_salt"], "left").withColumn(out, F.coalesce(out, F.lit(False))).drop("_salt")

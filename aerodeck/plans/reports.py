@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerodeck.config import run_dir
+from aerodeck.operators import bookings as B
 from aerodeck.operators import lookups as LK
 from aerodeck.operators import reports as R
-from aerodeck.operators.feed import first_flight_per_id
+from aerodeck.operators.feed import first_flight_per_id, flight_candidates, flight_messages, latest_flight_state
+from aerodeck.operators.history import status_periods
 from aerodeck.plans import entities as E
 from aerodeck.plans.feed import feed
 from aerodeck.plans.entities import (
     AIRCRAFT_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, CLEAN_COUNTRY_CODES_SQL, PEOPLE_TABLE_SQL,
 )
-from aerodeck.plans.feed import DECODE_FLIGHT_MESSAGES_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL
+from aerodeck.plans.feed import DECODE_FLIGHT_MESSAGES_SQL, FLIGHT_CURRENT_STATUS_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL
 
 
 def aircraft_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -122,6 +125,31 @@ def flight_duration_quantiles(spark, root):
     return R.duration_quantiles(feed(spark, root).flights)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a report as a table below the shared folder and read it back."""
+    path = f"{run_dir(df.sparkSession, 'reports')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def flown_bookings(spark, root):
+    """Every passenger's booked flights that are flown, with the flight's latest route and times."""
+    f = feed(spark, root)
+    # Redelivered messages change nothing but the number of updates, which bookings don't use.
+    flights = latest_flight_state(flight_messages(f.delivered)).drop("updates", "first_seen", "last_update")
+    return B.flown_bookings(flights, f.tickets)
+
+
+def overlapping_bookings(spark, root):
+    """Bookings of flights that are in the air together, so that a passenger can't take both."""
+    return B.overlapping_bookings(flown_bookings(spark, root))
+
+
+def flight_status_history(spark, root):
+    """Each period in which a flight had one status, as a written table."""
+    return _written(status_periods(flight_candidates(feed(spark, root).flight_messages)), "flight_status_history")
+
+
 # ---- reference SQL (DuckDB, over the raw input tables registered by name) ---------
 
 _F = f"({INGEST_FEED_FLIGHTS_SQL})"
@@ -237,3 +265,23 @@ SELECT Flight_ID, s AS Flight_Status, direction, date_diff('minute', d, a) AS du
                         AND a BETWEEN d + INTERVAL 1 HOUR AND d + INTERVAL 12 HOUR END, false) AS times_ok
 FROM g
 """
+
+FLOWN_BOOKINGS_SQL = f"""
+SELECT DISTINCT t.Passport_No, t.Citizenship, f.* FROM {_T} t JOIN ({FLIGHT_CURRENT_STATUS_SQL}) f ON t.Flight_ID = f.Flight_ID
+WHERE f.Flight_Status IS DISTINCT FROM 'Cancelled' AND f.Arrival_Time > f.Departure_Time
+"""
+OVERLAPPING_BOOKINGS_SQL = f"""
+WITH b AS ({FLOWN_BOOKINGS_SQL})
+SELECT b.Passport_No, b.Citizenship, b.Flight_ID, b.Departure_Time, b.Arrival_Time, count(*) AS conflicts
+FROM b JOIN b o ON b.Passport_No = o.Passport_No AND b.Citizenship = o.Citizenship AND b.Flight_ID <> o.Flight_ID
+               AND b.Departure_Time < o.Arrival_Time AND o.Departure_Time < b.Arrival_Time
+GROUP BY ALL
+"""
+FLIGHT_STATUS_HISTORY_SQL = f"""
+WITH m AS (SELECT * FROM ({DECODE_FLIGHT_MESSAGES_SQL}) f WHERE Flight_ID IS NOT NULL),
+r AS (SELECT *, row_number() OVER w = 1 OR Flight_Status IS DISTINCT FROM lag(Flight_Status) OVER w AS begins FROM m
+      WINDOW w AS (PARTITION BY Flight_ID ORDER BY publish_time, msg_id)),
+p AS (SELECT *, CAST(sum(CAST(begins AS INTEGER)) OVER (PARTITION BY Flight_ID ORDER BY publish_time, msg_id) AS INTEGER) AS period FROM r),
+g AS (SELECT Flight_ID, period, Flight_Status, min(publish_time) AS valid_from, count(*) AS messages FROM p GROUP BY ALL)
+SELECT Flight_ID, period, Flight_Status, valid_from, lead(valid_from) OVER (PARTITION BY Flight_ID ORDER BY period) AS valid_to, messages FROM g
+"""
