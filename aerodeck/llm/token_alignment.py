@@ -17,6 +17,7 @@ over a single space between two words, and each word of a partition only once.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -25,6 +26,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,11 +37,14 @@ from aerodeck.llm.token_counts import byte_letters
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-#: Characters of a text handled at once, words remembered, and what a block of documents holds at most:
-#: documents, and words from which it is closed.
-WINDOW, REMEMBERED, BLOCK_DOCUMENTS, BLOCK_WORDS = 1 << 20, 300_000, 1 << 16, 1_500_000
-#: Characters of group text from which a batch of documents is handed on.
-BATCH = 8 << 20
+#: How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Characters of a text, and of all texts, that are split at once, and words remembered.
+WINDOW, BATCH, REMEMBERED = 1 << 20, 2 << 20, 600_000
+#: Bits of a pair that hold the second id.
+ID_BITS = 24
+#: What a block of documents holds at most: documents, and distinct words of documents from which it is closed.
+BLOCK_DOCUMENTS, BLOCK_WORDS = 1 << 16, 1_500_000
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -62,15 +67,19 @@ class Aligner:
     """
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark deals out the cores
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a, self.b = Tokenizer.from_file(byte_vocabulary), SentencePieceProcessor(model_file=piece_model)
-        self.a.encode_special_tokens = True
+        with open(byte_vocabulary, encoding="utf-8") as file:
+            model = json.load(file)["model"]
         letters = byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab().items()}
+        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items()}
+        merged = [model["vocab"][m.replace(" ", "") if isinstance(m, str) else "".join(m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"the ids in {byte_vocabulary} do not follow the order of its merges")
+        self.a, self.b = Encoding(byte_vocabulary, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), SentencePieceProcessor(model_file=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.a_bytes = [raw for raw, _ in sorted(ranks.items(), key=lambda r: r[1])]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.words_part = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.forget()
@@ -79,7 +88,7 @@ class Aligner:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
         #: For each word: whether its tokens do not give back its bytes, then the counts.
-        self.sizes = np.zeros((1 << 16, 1 + len(COUNTS)), dtype=np.int64)
+        self.sizes = np.zeros((1 << 16, 1 + len(COUNTS)), dtype=np.int32)
         self.links, self.starts = array("q"), array("q", [0])
 
     def words(self, text: str) -> Iterator[list[str]]:
@@ -92,26 +101,30 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Align words that are not known yet."""
-        a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
+        raw = [f" {word}".encode() for word in words]
+        tokens = [list(map(self.a.encode_ordinary, (f" {word}" for word in words))), self.b.encode(words, num_threads=1)]
+        given = [list(map(names.__getitem__, chain.from_iterable(ids))) for names, ids in zip((self.a_bytes, self.b_bytes), tokens)]
         bad = np.zeros(len(words), dtype=bool)
-        for i, word in enumerate(words):
-            raw = f" {word}".encode()
-            if b"".join(map(self.a_bytes.__getitem__, a[i])) != raw or b"".join(map(self.b_bytes.__getitem__, b[i])) != raw:
-                bad[i], a[i], b[i] = True, [], []
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), dtype=np.int64) for ids in (a, b))
-        a_end = np.cumsum([len(self.a_bytes[i]) for i in a_ids.tolist()], dtype=np.int64)
-        b_end = np.cumsum([len(self.b_bytes[i]) for i in b_ids.tolist()], dtype=np.int64)
+        if not b"".join(raw) == b"".join(given[0]) == b"".join(given[1]):
+            for names, ids in zip((self.a_bytes, self.b_bytes), tokens):
+                bad |= [b"".join(map(names.__getitem__, i)) != r for i, r in zip(ids, raw)]
+            tokens = [[[] if b else i for b, i in zip(bad, ids)] for ids in tokens]
+            given = [list(map(names.__getitem__, chain.from_iterable(ids))) for names, ids in zip((self.a_bytes, self.b_bytes), tokens)]
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), dtype=np.int64) for ids in tokens)
+        a_end, b_end = (np.cumsum(np.fromiter(map(len, side), dtype=np.int64)) for side in given)
         # Every stretch between two neighbouring ends lies in one token of either side: a link.
-        ends, shared = np.union1d(a_end, b_end), np.intersect1d(a_end, b_end)
-        links = a_ids[np.searchsorted(a_end, ends)] << 32 | b_ids[np.searchsorted(b_end, ends)]
-        n_a, n_b = (np.array([len(ids) for ids in side], dtype=np.int64) for side in (a, b))
+        both = np.sort(np.concatenate([a_end, b_end]), kind="stable")
+        again = np.append(False, both[1:] == both[:-1])[: len(both)]
+        ends, shared = both[~again], both[again]
+        links = a_ids[np.searchsorted(a_end, ends)] << ID_BITS | b_ids[np.searchsorted(b_end, ends)]
+        n_a, n_b = (np.fromiter(map(len, ids), dtype=np.int64) for ids in tokens)
         last = np.append(0, a_end)[np.cumsum(n_a)]
         per_word = lambda at: np.diff(np.append(0, np.searchsorted(at, last, side="right")))
         n_groups, n_links = per_word(shared), per_word(ends)
         a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
         a_cut, b_cut = (np.append(0, np.searchsorted(end, shared, side="right")).tolist() for end in (a_end, b_end))
-        texts = [f"{','.join(a_text[a_cut[g]:a_cut[g + 1]])}|{','.join(b_text[b_cut[g]:b_cut[g + 1]])}" for g in range(len(shared))]
+        joined = lambda names, cuts: [names[i] if j - i == 1 else ",".join(names[i:j]) for i, j in zip(cuts, cuts[1:])]
+        texts = list(map("|".join, zip(joined(a_text, a_cut), joined(b_text, b_cut))))
         begin = len(self.known)
         while begin + len(words) > len(self.sizes):
             self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
@@ -124,14 +137,27 @@ class Aligner:
         self.links.frombytes(links.tobytes())
         self.known.update(zip(words, range(begin, begin + len(words))))
 
-    def numbers(self, text: str) -> np.ndarray:
-        """The numbers of the text's words, in order."""
-        found = [np.zeros(0, dtype=np.int64)]
-        for words in self.words(text):
-            if new := [w for w in dict.fromkeys(words) if w not in self.known]:
+    def numbers(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text the numbers of its words, in order."""
+        found, waiting, size = [[np.zeros(0, dtype=np.int64)] for _ in texts], [], 0
+
+        def settle() -> None:
+            nonlocal size
+            if new := [w for w in dict.fromkeys(chain.from_iterable(words for _, words in waiting)) if w not in self.known]:
                 self.learn(new)
-            found.append(np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words)))
-        return np.concatenate(found)
+            for i, words in waiting:
+                found[i].append(np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words)))
+            waiting.clear()
+            size = 0
+
+        for i, text in enumerate(texts):
+            for words in self.words(text):
+                waiting.append((i, words))
+                size += len(words)
+                if size > BATCH // 4:
+                    settle()
+        settle()
+        return [np.concatenate(numbers) for numbers in found]
 
 
 def pair_bitmaps(aligner: Aligner, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -143,8 +169,7 @@ def pair_bitmaps(aligner: Aligner, keys: np.ndarray, counts: np.ndarray) -> Iter
     starts, links = np.frombuffer(aligner.starts, dtype=np.int64), np.frombuffer(aligner.links or b"", dtype=np.int64)
     document, word = keys >> 32, keys & 0xFFFFFFFF
     entry, place = text_arrays.expand(starts, word)
-    pairs, rank = np.unique(links[place], return_inverse=True)
-    found, times = sums_by_key(rank * BLOCK_DOCUMENTS + document[entry], counts[entry])
+    found, times = sums_by_key(links[place] * BLOCK_DOCUMENTS + document[entry], counts[entry])
     plane, left = 0, times - 1
     chosen = np.ones(len(found), dtype=bool)
     while chosen.any():
@@ -158,7 +183,7 @@ def pair_bitmaps(aligner: Aligner, keys: np.ndarray, counts: np.ndarray) -> Iter
         binary = lambda data, width: pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets * np.int32(width)), pa.py_buffer(data)])
         places = (byte % (BLOCK_DOCUMENTS // 8)).astype("<u2")
         yield pa.RecordBatch.from_arrays(
-            [pa.array(pairs[owner[row]]), pa.array(np.full(len(row), plane, dtype=np.int32)), binary(places.tobytes(), 2), binary(bits.tobytes(), 1)],
+            [pa.array(owner[row]), pa.array(np.full(len(row), plane, dtype=np.int32)), binary(places.tobytes(), 2), binary(bits.tobytes(), 1)],
             ["pair", "plane", "places", "bits"],
         )
         chosen = (left >> plane) & 1 == 1
@@ -192,22 +217,17 @@ def link_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str, ke
         aligner, types = _aligners[files], None
         block, position = TaskContext.get().partitionId() << 32, 0
         keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        waiting, n_waiting = [], 0
 
         def rows(columns: dict[str, pa.Array], n: int) -> pa.RecordBatch:
             columns["block"] = pa.array(np.full(n, block))
             return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in types], [f.name for f in types])
 
-        def gather() -> None:
-            """Count the waiting words by document."""
-            nonlocal keys, counts, n_waiting
-            new = np.concatenate([keys, *waiting])
-            keys, counts = sums_by_key(new, np.concatenate([counts, np.ones(len(new) - len(keys), dtype=np.int64)]))
-            waiting.clear()
-            n_waiting = 0
+        def count_words(new: list[np.ndarray]) -> None:
+            nonlocal keys, counts
+            joined = np.concatenate([keys, *new])
+            keys, counts = sums_by_key(joined, np.concatenate([counts, np.ones(len(joined) - len(keys), dtype=np.int64)]))
 
         def bitmaps() -> Iterator[pa.RecordBatch]:
-            gather()
             for found in pair_bitmaps(aligner, keys, counts):
                 yield rows(dict(zip(found.schema.names, found.columns)), len(found))
 
@@ -215,27 +235,24 @@ def link_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str, ke
             if types is None:
                 kinds = {"row": batch.schema.field("row").type, "position": pa.int32(), "groups": pa.string(), "plane": pa.int32(), "places": pa.binary(), "bits": pa.binary()}
                 types = [pa.field(name, kinds.get(name, pa.int64())) for name in schema.names]
-            start, size, sizes, groups = 0, 0, [], []
-            for n, text in enumerate(batch.column("text"), 1):
-                words = aligner.numbers(text.as_py() or "")
-                total = aligner.sizes[words].sum(axis=0)
-                if total[0]:
-                    words, total = words[:0], total * 0
-                sizes.append(total[1:])
-                groups.append(";".join(map(aligner.groups.__getitem__, words.tolist())))
-                waiting.append(np.int64(position + len(groups) - 1) << 32 | words)
-                size, n_waiting = size + len(groups[-1]), n_waiting + len(words)
-                if n_waiting > BLOCK_WORDS // 4:
-                    gather()
-                full = len(keys) > BLOCK_WORDS or position + len(groups) == BLOCK_DOCUMENTS or len(aligner.known) > REMEMBERED
-                if full or size > BATCH or n == len(batch):
-                    table = np.stack(sizes)
-                    columns = {"row": batch.column("row").slice(start, n - start), "position": pa.array(np.arange(position, position + n - start, dtype=np.int32))}
-                    columns |= {c: pa.array(np.ascontiguousarray(table[:, i])) for i, c in enumerate(COUNTS)} | {"groups": pa.array(groups, pa.string())}
-                    yield rows(columns, n - start)
-                    position += n - start
-                    start, size, sizes, groups = n, 0, [], []
-                if full:
+            texts = batch.column("text")
+            ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = 0
+            while start < len(batch):
+                # A run of documents with texts of about BATCH bytes.
+                most = min(len(batch), start + BLOCK_DOCUMENTS - position)
+                stop = min(most, max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BATCH))))
+                words = aligner.numbers([t or "" for t in texts.slice(start, stop - start).to_pylist()])
+                sizes = np.array([aligner.sizes[w].sum(axis=0, dtype=np.int64) for w in words])
+                words = [w[:0] if bad else w for w, bad in zip(words, sizes[:, 0])]
+                sizes[sizes[:, 0] > 0] = 0
+                columns = {"row": batch.column("row").slice(start, stop - start), "position": pa.array(np.arange(position, position + stop - start, dtype=np.int32))}
+                columns |= {c: pa.array(np.ascontiguousarray(sizes[:, i])) for i, c in enumerate(COUNTS, 1)}
+                columns["groups"] = pa.array([";".join(map(aligner.groups.__getitem__, w.tolist())) for w in words], pa.string())
+                yield rows(columns, stop - start)
+                count_words([np.int64(position + i) << 32 | w for i, w in enumerate(words)])
+                position, start = position + stop - start, stop
+                if len(keys) > BLOCK_WORDS or position == BLOCK_DOCUMENTS or len(aligner.known) > REMEMBERED:
                     yield from bitmaps()
                     keys, counts = keys[:0], counts[:0]
                     block, position = block + 1, 0
@@ -285,7 +302,7 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str, k
     linked = stage(linked if groups is None else linked.withColumn("groups", groups), "linked-tokens")
     bitmaps = linked.where("pair IS NOT NULL").select("block", "pair", "plane", "places", "bits")
     counted = bitmaps.where("plane = 0").groupBy("pair").agg(F.sum(F.bitmap_count("bits")).alias("documents"))
-    highest = F.max("documents").over(Window.partitionBy(F.shiftright("pair", 32)))
+    highest = F.max("documents").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))
     scores = counted.withColumn("best", (F.col("documents") == highest).cast("int"))
     returned = bitmaps.join(scores, "pair").groupBy("block").applyInArrow(return_scores, "block long, position int, n_best long, count_sum long")
     rows = linked.where("position IS NOT NULL").select("block", "position", "row", *COUNTS, "groups")

@@ -75,9 +75,9 @@ def test_odd_texts_and_small_blocks_match_all_pairs(spark, files, expected, monk
     monkeypatch.setattr(token_alignment, "BLOCK_WORDS", 8)
     found = odd * 2
     aligner = token_alignment.Aligner(*files)
-    for text in found:
-        numbers = aligner.numbers(text)
+    for text, numbers in zip(found, aligner.numbers(found)):
         sizes = aligner.sizes[numbers].sum(axis=0)
         assert sizes[0] > 0 and expected([text])[0][0] == 0 or tuple(sizes[1:]) == expected([text])[0][:4], ascii(text)
+    monkeypatch.setattr(token_alignment, "BATCH", 40)
     frame = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string").repartition(2)
     assert rows(token_alignment.align_tokens(frame, *files)) == dict(enumerate(expected(found)))
