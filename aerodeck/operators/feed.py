@@ -15,7 +15,7 @@ whole-stage-compiled projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerodeck.functions import json as J
@@ -145,8 +145,8 @@ def distinct_tickets(tickets: DataFrame) -> DataFrame:
     return ticket_candidates(tickets).select(*TICKET_FIELDS).distinct()
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """Every (message, route) that cannot land, with a reason.
+def reject_reasons() -> Column:
+    """Of a parsed message, an array of (route, reason) with a null reason where it can land.
 
     Reasons: ``not_json_object`` and ``no_route`` (route null),
     ``missing_flight_id`` (route flight), ``missing_field`` and ``bad_seat``
@@ -164,18 +164,51 @@ def rejects(parsed: DataFrame) -> DataFrame:
     ticket_reason = F.when(F.col("to_tickets") & missing, F.lit("missing_field")).when(
         F.col("to_tickets") & seat.isNull(), F.lit("bad_seat")
     )
-    routes = F.array(
+    return F.array(
         F.struct(F.lit(None).cast("string").alias("route"), null_route.alias("reason")),
         F.struct(F.lit("flight").alias("route"), flight_reason.alias("reason")),
         F.struct(F.lit("ticket").alias("route"), ticket_reason.alias("reason")),
     )
+
+
+def rejects(parsed: DataFrame) -> DataFrame:
+    """Every (message, route) that cannot land, with a reason."""
     return (
-        parsed.select("msg_id", "publish_time", "payload", F.explode(routes).alias("r"))
+        parsed.select("msg_id", "publish_time", "payload", F.explode(reject_reasons()).alias("r"))
         .filter(F.col("r.reason").isNotNull())
         .select("msg_id", "publish_time", F.col("r.route").alias("route"), F.col("r.reason").alias("reason"), "payload")
     )
 
 
+def landing_rows(parsed: DataFrame) -> DataFrame:
+    """One row for each table a parsed message goes to: ``table_name`` Flight, Ticket or Rejected.
+
+    All have the same columns, those of the other tables null. A message with
+    both routes gives a row for each, one that can't land in a keyed table also
+    a rejected row with ``route``, ``reason`` and ``payload``. Every payload is
+    decoded once, however many tables it goes to.
+    """
+    m = F.col("m")
+    seat = J.seat_number(F.col("payload"), m["Seat_No"])
+    land = lambda name: F.struct(F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("route"), F.lit(None).cast("string").alias("reason"))
+    refused = F.transform(
+        F.filter(reject_reasons(), lambda r: r["reason"].isNotNull()),
+        lambda r: F.struct(F.lit("Rejected").alias("table_name"), r["route"].alias("route"), r["reason"].alias("reason")),
+    )
+    landed = F.array_compact(F.array(F.when(F.col("to_flights"), land("Flight")), F.when(F.col("to_tickets"), land("Ticket"))))
+    rows = parsed.select("*", F.inline(F.concat(landed, refused)))
+    flight, ticket, rejected = (F.col("table_name") == t for t in ("Flight", "Ticket", "Rejected"))
+    return rows.select(
+        "table_name",
+        F.when(~rejected, m["Flight_ID"]).alias("Flight_ID"),
+        *[F.when(flight, m[c]).alias(c) for c in FLIGHT_FIELDS[1:5]],
+        *[F.when(flight, parse_flight_time(m[c])).alias(c) for c in FLIGHT_FIELDS[5:]],
+        *[F.when(ticket, m[c]).alias(c) for c in TICKET_FIELDS[:2]],
+        F.when(ticket, seat).alias("Seat_No"),
+        "route", "reason", F.when(rejected, F.col("payload")).alias("payload"),
+    )
+
+
 class Feed:
     """Lazily derived views of one feed DataFrame.
 
