@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodeck.llm import text_arrays
-from aerodeck.llm.staging import read_table
+from aerodeck.llm.staging import own_columns, read_table
 
 K1, B = 1.2, 0.75
 BLOCK = 16
@@ -117,6 +117,7 @@ class BlockMaxIndex:
         return shares[0], shares[1]
 
 
+@own_columns
 def find_items(documents: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, threshold: float = 0.5, least_overlap: float = 0.5, question_share: float = 0.7) -> DataFrame:
     """Add ``items`` to every document: the benchmark items found in its ``text``.
 

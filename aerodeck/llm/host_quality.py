@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerodeck.llm.staging import read_table, stage
+from aerodeck.llm.staging import own_columns, read_table, stage
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -87,6 +87,7 @@ def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
     return hosts.withColumn("host_rate", (F.col("failures") + mean * weight) / (F.col("n") + weight))
 
 
+@own_columns
 def judge_documents(documents: DataFrame, host: str = "source", most_failures: float = 0.5) -> DataFrame:
     """Measures, ``base_failed``, the host's shrunk failure rate and the verdict ``kept`` of every document.
 

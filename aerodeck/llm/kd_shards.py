@@ -1,10 +1,12 @@
 """Shards of near-equal bytes from a k-d tree over document metadata.
 
 The documents are split in two again and again: along the metadata dimension
-in which those of a node differ most, at the weighted median of their bytes,
-until every leaf holds one shard's bytes. Documents that are alike so end up
-together. Medians come from histograms that are refined where the median
-lies, so only a fixed number of sums reaches the driver for each node.
+over whose values a node's bytes spread most evenly, measured as entropy, at
+the weighted median of their bytes, until every leaf holds one shard's bytes.
+Documents that are alike so end up together, and equal texts in one shard
+unless they fill a good part of one. Medians come from histograms that are
+refined where the median lies, so only a fixed number of sums reaches the
+driver for each node.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ BINS = 1024
 #: Places of an order key: the coordinate, then a hash of the text, then one of the row.
 COORDINATE_BITS, TEXT_BITS, ROW_BITS = 12, 32, 16
 KEYS = ["_bytes", "_lang", "_source"]
+#: Equal texts are divided over shards only if they have more than this share of a shard's bytes.
+LARGEST_GROUP = 0.1
 
 
 @dataclass
@@ -39,7 +43,9 @@ class Node:
 
     @property
     def width(self) -> int:
-        return max(1, -(-(self.high - self.low) // BINS))
+        """Keys in a bin: whole groups of equal texts, until only one group is left."""
+        span = self.high - self.low
+        return max(1, -(-span // BINS), min(span, 1 << ROW_BITS) if span > 1 << ROW_BITS else 1)
 
     def narrow(self, sizes: dict[int, int], tolerance: float) -> None:
         """Set the cut from the bytes in each bin, or look only at the bin that holds it."""
@@ -52,7 +58,8 @@ class Node:
             self.cut = self.high
             return
         start, end = self.low + b * self.width, self.low + (b + 1) * self.width
-        if self.width == 1 or sizes[b] <= tolerance:
+        group = self.width == 1 << ROW_BITS and sizes[b] <= LARGEST_GROUP * self.size / (self.end - self.first)
+        if self.width == 1 or sizes[b] <= tolerance or group:
             over = goal - self.passed > self.passed + sizes[b] - goal
             self.cut, self.passed = (end, self.passed + sizes[b]) if over else (start, self.passed)
         else:
@@ -102,9 +109,12 @@ def grow(rows: DataFrame, root: Node, tolerance: float) -> list[Node]:
     leaves = [root]
     while nodes := [n for n in leaves if n.end - n.first > 1]:
         at = rows.withColumn("_node", leaf_of(root, {id(n): i for i, n in enumerate(nodes)})).where("_node >= 0")
-        spread = [F.shiftright(F.max(k), TEXT_BITS + ROW_BITS) - F.shiftright(F.min(k), TEXT_BITS + ROW_BITS) for k in KEYS]
-        for number, *widths in at.groupBy("_node").agg(*spread).collect():
-            nodes[number].dimension = widths.index(max(widths))
+        places = F.posexplode(F.array(*[F.shiftright(k, TEXT_BITS + ROW_BITS) for k in KEYS])).alias("_dimension", "_place")
+        held = at.select("_node", "size", places).groupBy("_node", "_dimension", "_place").agg(F.sum("size").alias("_held"))
+        # The entropy of the bytes, but for the division by their sum, which a node's dimensions share.
+        entropy = F.sum("_held") * F.ln(F.sum("_held")) - F.sum(F.col("_held") * F.ln("_held"))
+        for number, widest in held.groupBy("_node", "_dimension").agg(entropy.alias("_width")).groupBy("_node").agg(F.max_by("_dimension", F.struct("_width", -F.col("_dimension")))).collect():
+            nodes[number].dimension = widest
         while unsettled := [i for i, n in enumerate(nodes) if n.cut is None]:
             of_node = lambda values: F.get(F.array(*[F.lit(v) for v in values]), F.col("_node"))
             key = F.get(F.array(*KEYS), of_node([n.dimension for n in nodes]))

@@ -103,7 +103,8 @@ def train(documents: DataFrame, most_documents: int = 600) -> tuple[LogisticRegr
     known = notices(spark)
     sample = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
     found = paragraphs(documents.join(F.broadcast(sample), "doc_id", "left_semi"))
-    ordinary = found.where(template_share() < LIKE_A_NOTICE).select(F.lit(UNKNOWN), "words")
+    # Stored first, so that the documents are read in many tasks and only the sample's paragraphs in one.
+    ordinary = stage(found.where(template_share() < LIKE_A_NOTICE).select(F.lit(UNKNOWN).alias("family"), "words"), "ordinary-paragraphs")
     # Pieces of a notice stand for notices that are cut short or reworded.
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - 3, F.lit(1))))
     pieces = known.withColumn("_start", starts).withColumn("_length", F.explode(F.array(*[F.lit(n) for n in (4, 6, 9, 14, 40)])))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodeck.llm import text_arrays
-from aerodeck.llm.staging import read_table, stage
+from aerodeck.llm.staging import own_columns, read_table, stage
 
 PASSAGE, SAMPLE = 200, 64
 #: Passages that contain a sampled string begin at most so far to its left.
@@ -192,6 +192,7 @@ def repeated_ranges(length: int, places: np.ndarray, passages: list[bytes | None
     return np.stack([np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)], axis=1)
 
 
+@own_columns
 def remove_repeats(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``removed``, the byte ranges of ``text`` whose passages occur again, and ``kept``, the bytes that remain.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerodeck.llm.host_quality import words_of
 from aerodeck.llm.running_sums import sum_before
-from aerodeck.llm.staging import read_table, stage
+from aerodeck.llm.staging import own_columns, read_table, stage
 
 BLOCK = 128
 ROUNDS = 12
@@ -122,6 +122,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
+@own_columns
 def mixture_texts(documents: DataFrame, **targets) -> DataFrame:
     """The documents of the mix, with the columns of ``documents``.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodeck.llm import text_arrays
-from aerodeck.llm.staging import read_table
+from aerodeck.llm.staging import own_columns, read_table
 
 SPACE, BLANK, LETTER, NUMBER, OTHER = range(5)
 #: English endings that form a word of their own after an apostrophe.
@@ -201,6 +201,7 @@ def token_counts(texts: pa.Array, transducer: Transducer, known: dict[int, int])
 _compiled: dict[str, Transducer] = {}
 
 
+@own_columns
 def count_tokens(documents: DataFrame, vocabulary: str, keep: list[str] | None = None, out: str = "n_tokens") -> DataFrame:
     """Add ``out``, the number of tokens of ``text``, to every row; null and empty texts have none.
 

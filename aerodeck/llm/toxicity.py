@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodeck.llm import text_arrays
-from aerodeck.llm.staging import read_table
+from aerodeck.llm.staging import own_columns, read_table
 
 PREFIXES = (4, 5, 6)
 
@@ -152,6 +152,7 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = 1500) -
     return FactorizationMachine.fit(values, np.repeat(np.arange(len(sizes)), sizes), found.column("toxic").to_numpy().astype(float))
 
 
+@own_columns
 def score(documents: DataFrame, model: FactorizationMachine, keep: list[str] | None = None, out: str = "score") -> DataFrame:
     """Add ``out``, the probability from 0 to 1 that ``text`` is toxic, to every row.
 

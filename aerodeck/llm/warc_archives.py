@@ -57,7 +57,7 @@ def warc_record() -> Column:
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.format_string("<urn:page:%d>", "page_id"),
-        "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "WARC-Target-URI": one_line(F.col("url")),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "payload_digest"),
         "WARC-Refers-To": F.format_string("<urn:page:%d>", "refers_to"),

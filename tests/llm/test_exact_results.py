@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -85,6 +86,17 @@ def test_a_bad_host_takes_its_documents_with_it_but_a_small_one_does_not(spark):
     assert rates["bad"] > 0.9 and rates["good"] < 0.1 and rates["tiny"] < 1
 
 
+def test_archive_dates_are_in_universal_time(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        warc_archives.write_archives(spark.createDataFrame([(1, None, "x")], "page_id long, url string, html string"), f"{scratch}/warc")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    date = re.search(r"WARC-Date: (\S+)", spark.read.text(f"{scratch}/warc", wholetext=True).first().value)[1]
+    assert abs(datetime.fromisoformat(date) - datetime.now(UTC)) < timedelta(minutes=5)
+
+
 def test_archives_round_trip(spark, scratch, texts):
     pages = spark.createDataFrame([(i, None if i % 5 == 0 else f"http://x.example/{i} a\r\nb", t) for i, t in texts.items()], "page_id long, url string, html string")
     warc_archives.write_archives(pages, f"{scratch}/warc")

@@ -18,6 +18,19 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, documents, texts,
     assert kd_shards.kd_tree_shards(empty, 4).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_fill_it(spark):
+    # Invented texts of many sizes, most of them two to nine times, and one that has a third of all bytes.
+    rng = random.Random(6)
+    texts = [f"{k} " + "word " * rng.randint(1, 60) for k in range(900) for _ in range(rng.randint(1, 9))]
+    texts += ["all the same"] * (sum(map(len, texts)) // 26)
+    frame = spark.createDataFrame([(i, t, f"l{i % 3}", f"s{i % 5}") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    rows = kd_shards.kd_tree_shards(frame, 8).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.1 * sizes.min()
+    shards = rows[rows.text_crc32 != rows.text_crc32.mode()[0]].groupby("text_crc32").shard.nunique()
+    assert len(shards) > 800 and shards.max() == 1
+
+
 def test_mix_comes_near_targets_and_repeats_no_document_twice_over(documents, empty):
     drawn, measured = source_mixing.draw_mixture(documents)
     taken = drawn.groupBy("row").sum("n_words").toPandas().set_index("row")["sum(n_words)"]
