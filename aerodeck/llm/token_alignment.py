@@ -40,7 +40,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of a text, and of all texts, that are split at once, and words remembered.
-WINDOW, BATCH, REMEMBERED = 1 << 20, 2 << 20, 600_000
+WINDOW, BATCH, REMEMBERED = 1 << 20, 2 << 20, 400_000
 #: Bits of a pair that hold the second id.
 ID_BITS = 24
 #: What a block of documents holds at most: documents, and distinct words of documents from which it is closed.
