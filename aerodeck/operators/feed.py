@@ -8,9 +8,9 @@ Routing follows key presence: a JSON object with the key ``Flight_Status``
 goes to flights, one with ``Passport_No`` to tickets, one with both (legacy
 wide messages) to both, and one with neither nowhere.
 
-All functions are lazy DataFrame transformations. Deduplication by
-``msg_id`` is the only shuffle before decoding; decoding itself is a narrow,
-whole-stage-compiled projection.
+All functions are lazy DataFrame transformations. Decoding is a narrow,
+whole-stage-compiled projection in the scan; redelivered messages are dropped
+from the decoded rows.
 """
 
 from __future__ import annotations
@@ -212,28 +212,32 @@ def landing_rows(parsed: DataFrame) -> DataFrame:
 class Feed:
     """Lazily derived views of one feed DataFrame.
 
-    The keyed Flight and Ticket tables are the same with or without redelivered
-    messages, so they are decoded in the scan and aggregated straight on their
-    own keys. Views with a row per message first drop redeliveries by ``msg_id``.
+    Payloads are decoded in the scan and never shuffled, but for those of
+    rejects. Redelivered messages repeat their row, so the decoded rows repeat too
+    and collapse before the shuffle where they meet. The keyed Flight and Ticket
+    tables are the same with or without them.
     """
 
     def __init__(self, feed: DataFrame):
         self.raw = feed.select("msg_id", "publish_time", "payload")
         self.delivered = parse_messages(self.raw)
-        self.messages = distinct_messages(feed)
-        self.parsed = parse_messages(self.messages)
+
+    @property
+    def parsed(self) -> DataFrame:
+        """Each message once with its payload."""
+        return parse_messages(distinct_messages(self.raw))
 
     @property
     def routes(self) -> DataFrame:
-        return self.parsed.select("msg_id", "is_object", "to_flights", "to_tickets")
+        return self.delivered.select("msg_id", "is_object", "to_flights", "to_tickets").distinct()
 
     @property
     def flight_messages(self) -> DataFrame:
-        return flight_messages(self.parsed)
+        return flight_messages(self.delivered).distinct()
 
     @property
     def ticket_messages(self) -> DataFrame:
-        return ticket_messages(self.parsed)
+        return ticket_messages(self.delivered).distinct()
 
     @property
     def flights(self) -> DataFrame:
@@ -245,4 +249,4 @@ class Feed:
 
     @property
     def rejects(self) -> DataFrame:
-        return rejects(self.parsed)
+        return rejects(self.delivered).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 SALTS = 8
 
 
-def join_hot_key(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
+def join_hot_key(many: DataFrame, one: DataFrame, key: str | list[str]) -> DataFrame:
     """Inner join of ``many`` to the small rows of ``one`` on ``key``, with every key spread over several tasks.
 
     Rows of ``many`` are dealt by a hash of all their columns, and each row of
@@ -17,7 +17,7 @@ def join_hot_key(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
     """
     dealt = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(SALTS)).cast("int"))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+    return dealt.join(repeated, [*([key] if isinstance(key, str) else key), "_salt"]).drop("_salt")
 
 
 def mark_keys(rows: DataFrame, keys: DataFrame, columns: list[str], out: str) -> DataFrame:

@@ -8,7 +8,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerodeck.functions.times import whole_minutes
@@ -170,43 +170,84 @@ def approx_passengers_by_day(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def check_flight_rules(flights: DataFrame, now: str = "now", hub: str = HUB) -> DataFrame:
-    """Direction, duration and whether route and times agree with the status.
+def _flight_rules(now: str, hub: str) -> dict[str, Column]:
+    """What the status of a flight asks for, by rule: each is true, false, or null where a value is missing.
 
-    ``now`` names the column holding each flight's reference time.
+    ``departure`` and ``arrival`` are bounds on the times, ``route`` says which
+    end of the route is the hub. ``now`` names the flight's reference time.
     """
     dep, arr, t = F.col("Departure_Time"), F.col("Arrival_Time"), F.col(now)
-    origin, dest = F.col("Departure_airport"), F.col("Destination_airport")
-    direction = (
-        F.when((origin == hub) & ~dest.eqNullSafe(F.lit(hub)), F.lit("outbound"))
-        .when((dest == hub) & ~origin.eqNullSafe(F.lit(hub)), F.lit("inbound"))
-    )
-    status = F.col("Flight_Status")
-    known = F.coalesce(status.isin(*FLIGHT_STATUSES), F.lit(False))
+    status, direction = F.col("Flight_Status"), flight_direction(hub)
 
     def within(a, b, lo, hi, unit):
         """Inclusive: lo <= b - a <= hi, in whole ``unit``s."""
         return (F.timestamp_add(unit, F.lit(lo), a) <= b) & (b <= F.timestamp_add(unit, F.lit(hi), a))
 
-    mins = lambda a, b, lo, hi: within(a, b, lo, hi, "MINUTE")
-    hours = lambda a, b, lo, hi: within(a, b, lo, hi, "HOUR")
-    route_ok = (
-        F.when(status.isin("Boarding", "Landed"), direction == "outbound")
-        .when(status == "En Route", direction == "inbound")
-        .when(status.isin("Delayed", "Cancelled"), direction.isNotNull())
-    )
-    times_ok = (
-        F.when(status.isin("Boarding", "Cancelled"), mins(t, dep, 1, 30) & hours(dep, arr, 1, 12))
-        .when(status == "Landed", hours(dep, t, 1, 12) & (arr == t))
-        .when(status == "En Route", hours(dep, t, 1, 12) & mins(t, arr, 1, 30))
-        .when(status == "Delayed", hours(t, dep, 1, 12) & hours(dep, arr, 1, 12))
+    soon = within(t, dep, 1, 30, "MINUTE")
+    left = within(dep, t, 1, 12, "HOUR")
+    return {
+        "route": F.when(status.isin("Boarding", "Landed"), direction == "outbound")
+        .when(status == "En Route", direction == "inbound").when(status.isin("Delayed", "Cancelled"), direction.isNotNull()),
+        "departure": F.when(status.isin("Boarding", "Cancelled"), soon).when(status.isin("Landed", "En Route"), left)
+        .when(status == "Delayed", within(t, dep, 1, 12, "HOUR")),
+        "arrival": F.when(status == "Landed", arr == t).when(status == "En Route", within(t, arr, 1, 30, "MINUTE"))
+        .when(status.isin("Boarding", "Delayed", "Cancelled"), within(dep, arr, 1, 12, "HOUR")),
+    }
+
+
+def flight_direction(hub: str = HUB) -> Column:
+    """``outbound`` or ``inbound`` where exactly one end of the route is the hub, else null."""
+    origin, dest = F.col("Departure_airport"), F.col("Destination_airport")
+    return (
+        F.when((origin == hub) & ~dest.eqNullSafe(F.lit(hub)), F.lit("outbound"))
+        .when((dest == hub) & ~origin.eqNullSafe(F.lit(hub)), F.lit("inbound"))
     )
+
+
+def check_flight_rules(flights: DataFrame, now: str = "now", hub: str = HUB) -> DataFrame:
+    """Direction, duration and whether route and times agree with the status.
+
+    ``now`` names the column holding each flight's reference time.
+    """
+    dep, arr = F.col("Departure_Time"), F.col("Arrival_Time")
+    rules, known = _flight_rules(now, hub), F.coalesce(F.col("Flight_Status").isin(*FLIGHT_STATUSES), F.lit(False))
     return flights.select(
-        "Flight_ID", "Flight_Status", direction.alias("direction"),
+        "Flight_ID", "Flight_Status", flight_direction(hub).alias("direction"),
         whole_minutes(dep, arr).alias("duration_minutes"),
         known.alias("status_known"),
-        F.coalesce(known & dep.isNotNull() & arr.isNotNull() & route_ok, F.lit(False)).alias("route_ok"),
-        F.coalesce(known & times_ok, F.lit(False)).alias("times_ok"),
+        F.coalesce(known & dep.isNotNull() & arr.isNotNull() & rules["route"], F.lit(False)).alias("route_ok"),
+        F.coalesce(known & rules["departure"] & rules["arrival"], F.lit(False)).alias("times_ok"),
+    )
+
+
+def flight_rule_violations(flights: DataFrame, now: str = "now", hub: str = HUB) -> DataFrame:
+    """One row per flight and broken rule: ``status`` for an unknown one, else ``route``, ``departure`` or ``arrival``.
+
+    A missing time breaks every bound it enters. ``now`` names the column holding
+    each flight's reference time.
+    """
+    known = F.coalesce(F.col("Flight_Status").isin(*FLIGHT_STATUSES), F.lit(False))
+    broken = [F.when(~F.coalesce(holds, F.lit(False)), F.lit(name)) for name, holds in _flight_rules(now, hub).items()]
+    rules = F.when(known, F.array_compact(F.array(*broken))).otherwise(F.array(F.lit("status")))
+    return flights.select("Flight_ID", "Flight_Status", F.explode(rules).alias("rule"))
+
+
+def flight_report(flights: DataFrame, tickets: DataFrame, aircraft: DataFrame, models: DataFrame, airports: DataFrame) -> DataFrame:
+    """Every flight with its airline, model and seats, its airports' names and countries, and its number of tickets.
+
+    An airport code that stands for several names or countries gives neither.
+    """
+    sold = tickets.groupBy("Flight_ID").agg(F.count("*").alias("tickets"))
+    fleet = aircraft.select("Aircraft_ID", "Airline_Name", "Model_ID").join(models.select("Model_ID", "seats_qty"), "Model_ID", "left")
+    named = F.struct("Airport_Name", "Country")
+    places = airports.groupBy("Airport_Code").agg(F.min(named).alias("place"), F.max(named).alias("other")).where(F.col("place").eqNullSafe(F.col("other")))
+    side = lambda code: places.select(F.col("Airport_Code").alias(code), F.col("place.Airport_Name").alias(f"{code}_name"), F.col("place.Country").alias(f"{code}_country"))
+    report = flights.join(fleet, "Aircraft_ID", "left").join(side("Departure_airport"), "Departure_airport", "left")
+    return report.join(side("Destination_airport"), "Destination_airport", "left").join(sold, "Flight_ID", "left").select(
+        "Flight_ID", "Flight_Status", "Departure_Time", "Arrival_Time", "Airline_Name", "Model_ID", "seats_qty",
+        F.col("Departure_airport_name").alias("Departure_Name"), F.col("Departure_airport_country").alias("Departure_Country"),
+        F.col("Destination_airport_name").alias("Destination_Name"), F.col("Destination_airport_country").alias("Destination_Country"),
+        F.coalesce("tickets", F.lit(0)).alias("tickets"),
     )
 
 

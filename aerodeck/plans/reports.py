@@ -14,7 +14,7 @@ from aerodeck.operators.history import status_periods
 from aerodeck.plans import entities as E
 from aerodeck.plans.feed import feed
 from aerodeck.plans.entities import (
-    AIRCRAFT_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, CLEAN_COUNTRY_CODES_SQL, PEOPLE_TABLE_SQL,
+    AIRCRAFT_TABLE_SQL, AIRPLANE_MODEL_TABLE_SQL, AIRPORT_TABLE_SQL, CLEAN_COUNTRY_CODES_SQL, PEOPLE_TABLE_SQL,
 )
 from aerodeck.plans.feed import DECODE_FLIGHT_MESSAGES_SQL, FLIGHT_CURRENT_STATUS_SQL, INGEST_FEED_FLIGHTS_SQL, INGEST_FEED_TICKETS_SQL
 
@@ -112,12 +112,20 @@ def approx_distinct_passengers_by_day(spark, root):
     return R.approx_passengers_by_day(passenger_flight_rows(spark, root))
 
 
+def _judged_flights(spark, root):
+    """Every flight with ``now``, its first message's publish time truncated to the minute."""
+    winners = first_flight_per_id(flight_messages(feed(spark, root).delivered), provenance=True)
+    return winners.withColumn("now", F.date_trunc("minute", "publish_time"))
+
+
 def check_flight_rules(spark, root):
-    """Direction, duration and status-rule flags for every flight; ``now`` is the
-    winning message's publish time truncated to the minute."""
-    winners = first_flight_per_id(feed(spark, root).flight_messages, provenance=True)
-    winners = winners.withColumn("now", F.date_trunc("minute", "publish_time"))
-    return R.check_flight_rules(winners, now="now")
+    """Direction, duration and status-rule flags for every flight."""
+    return R.check_flight_rules(_judged_flights(spark, root))
+
+
+def flight_rule_violations(spark, root):
+    """Flights that break the rules of their status, with each rule broken."""
+    return R.flight_rule_violations(_judged_flights(spark, root))
 
 
 def flight_duration_quantiles(spark, root):
@@ -140,6 +148,19 @@ def flown_bookings(spark, root):
     return B.flown_bookings(flights, f.tickets)
 
 
+def hub_transfer_flows(spark, root):
+    """Between which airports passengers travel by changing planes at the hub."""
+    return B.hub_transfers(flown_bookings(spark, root))
+
+
+def flight_report_table(spark, root):
+    """The flat reporting table of all flights in their latest state, as a written table."""
+    f = feed(spark, root)
+    flights = latest_flight_state(flight_messages(f.delivered))
+    report = R.flight_report(flights, f.tickets, E.aircraft(spark, root), E.airplane_models(spark, root), E.airport_table(spark, root))
+    return _written(report, "flight_report")
+
+
 def overlapping_bookings(spark, root):
     """Bookings of flights that are in the air together, so that a passenger can't take both."""
     return B.overlapping_bookings(flown_bookings(spark, root))
@@ -285,3 +306,43 @@ p AS (SELECT *, CAST(sum(CAST(begins AS INTEGER)) OVER (PARTITION BY Flight_ID O
 g AS (SELECT Flight_ID, period, Flight_Status, min(publish_time) AS valid_from, count(*) AS messages FROM p GROUP BY ALL)
 SELECT Flight_ID, period, Flight_Status, valid_from, lead(valid_from) OVER (PARTITION BY Flight_ID ORDER BY period) AS valid_to, messages FROM g
 """
+
+HUB_TRANSFER_FLOWS_SQL = f"""
+WITH b AS ({FLOWN_BOOKINGS_SQL}),
+n AS (SELECT *, lead(struct_pack(f := Departure_airport, t := Destination_airport, d := Departure_Time)) OVER
+      (PARTITION BY Passport_No, Citizenship ORDER BY Departure_Time, Flight_ID) AS s FROM b),
+w AS (SELECT *, date_diff('microsecond', Arrival_Time, s.d) / 6e7 AS wait FROM n WHERE Destination_airport = 'SYD' AND s.f = 'SYD')
+SELECT Departure_airport AS origin, s.t AS destination, count(*) AS transfers, count(DISTINCT (Passport_No, Citizenship)) AS passengers,
+       avg(wait) AS mean_wait_minutes FROM w WHERE wait BETWEEN 0 AND 1440 GROUP BY ALL
+"""
+FLIGHT_REPORT_TABLE_SQL = f"""
+WITH p AS (SELECT Airport_Code, any_value(Airport_Name) AS n, any_value(Country) AS c FROM
+           (SELECT DISTINCT Airport_Code, Airport_Name, Country FROM ({AIRPORT_TABLE_SQL}) a) d GROUP BY Airport_Code HAVING count(*) = 1),
+t AS (SELECT Flight_ID, count(*) AS tickets FROM {_T} x GROUP BY Flight_ID)
+SELECT f.Flight_ID, f.Flight_Status, f.Departure_Time, f.Arrival_Time, a.Airline_Name, a.Model_ID, m.seats_qty,
+       o.n AS Departure_Name, o.c AS Departure_Country, d.n AS Destination_Name, d.c AS Destination_Country, coalesce(t.tickets, 0) AS tickets
+FROM ({FLIGHT_CURRENT_STATUS_SQL}) f LEFT JOIN ({AIRCRAFT_TABLE_SQL}) a ON f.Aircraft_ID = a.Aircraft_ID
+LEFT JOIN ({AIRPLANE_MODEL_TABLE_SQL}) m ON a.Model_ID = m.Model_ID
+LEFT JOIN p o ON f.Departure_airport = o.Airport_Code LEFT JOIN p d ON f.Destination_airport = d.Airport_Code
+LEFT JOIN t ON f.Flight_ID = t.Flight_ID
+"""
+FLIGHT_RULE_VIOLATIONS_SQL = f"""
+WITH w AS (
+  SELECT Flight_ID, arg_min(struct_pack(s := Flight_Status, dest := Destination_airport, orig := Departure_airport, d := Departure_Time,
+                                        a := Arrival_Time, p := publish_time), (publish_time, msg_id)) AS v
+  FROM ({DECODE_FLIGHT_MESSAGES_SQL}) m WHERE Flight_ID IS NOT NULL GROUP BY Flight_ID
+), f AS (SELECT Flight_ID, v.s AS s, v.d AS d, v.a AS a, date_trunc('minute', v.p) AS now,
+                v.orig = 'SYD' AND v.dest IS DISTINCT FROM 'SYD' AS outb, v.dest = 'SYD' AND v.orig IS DISTINCT FROM 'SYD' AS inb FROM w),
+r AS (
+  SELECT Flight_ID, s, 'status' AS rule, coalesce(s IN ('Cancelled', 'Delayed', 'Boarding', 'Landed', 'En Route'), false) AS ok FROM f
+  UNION ALL SELECT Flight_ID, s, 'route', CASE WHEN s IN ('Boarding', 'Landed') THEN outb WHEN s = 'En Route' THEN inb ELSE outb OR inb END FROM f
+  UNION ALL SELECT Flight_ID, s, 'departure', CASE
+    WHEN s IN ('Boarding', 'Cancelled') THEN d BETWEEN now + INTERVAL 1 MINUTE AND now + INTERVAL 30 MINUTE
+    WHEN s = 'Delayed' THEN d BETWEEN now + INTERVAL 1 HOUR AND now + INTERVAL 12 HOUR
+    ELSE now BETWEEN d + INTERVAL 1 HOUR AND d + INTERVAL 12 HOUR END FROM f
+  UNION ALL SELECT Flight_ID, s, 'arrival', CASE WHEN s = 'Landed' THEN a = now
+    WHEN s = 'En Route' THEN a BETWEEN now + INTERVAL 1 MINUTE AND now + INTERVAL 30 MINUTE
+    ELSE a BETWEEN d + INTERVAL 1 HOUR AND d + INTERVAL 12 HOUR END FROM f)
+SELECT Flight_ID, s AS Flight_Status, rule FROM r
+WHERE NOT coalesce(ok, false) AND (rule = 'status' OR s IN ('Cancelled', 'Delayed', 'Boarding', 'Landed', 'En Route'))
+"""

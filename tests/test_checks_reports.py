@@ -129,3 +129,53 @@ def test_lookups_pick_lowest_citizenship_and_ignore_unknown_ids(spark):
     none = LK.aircraft_lookup(aircraft, LK.requested(spark, "Aircraft_ID", "ac1", "AC1 "))
     assert none.count() == 0 and none.columns == aircraft.columns
     assert LK.aircraft_lookup(aircraft, LK.requested(spark, "Aircraft_ID", "AC1")).count() == 1
+
+
+def test_references_are_counted_and_reported_by_value(spark):
+    # Half of all made-up rows refer to one missing parent; composite keys with a null part refer to nothing.
+    rows = [(i, "gone" if i % 2 else "here", "a" if i % 4 else None, i % 3) for i in range(240)]
+    child = spark.createDataFrame(rows, "id int, one string, left_part string, right_part int")
+    one = spark.createDataFrame([("here",), ("here",), (None,)], "name string")
+    two = spark.createDataFrame([("a", 0), ("a", 1), ("b", 2)], "l string, r int")
+    checks = [("first", one, ["one"], ["name"]), ("second", two, ["left_part", "right_part"], ["l", "r"])]
+    counts = {tuple(r) for r in Q.reference_counts_for_child(child, checks).collect()}
+    assert counts == {("first", 240, 0, 120, 120), ("second", 240, 60, 60, 120)}
+    orphans = Q.orphan_report_for_child(child, [(*checks[0], "one"), (*checks[1], None)], ["id"]).collect()
+    assert {tuple(r) for r in orphans} == {(i, "first", "gone") for i, o, *_ in rows if o == "gone"} | {(i, "second", None) for i, _, a, b in rows if a and b == 2}
+    assert len(orphans) == 180
+    empty = {tuple(r) for r in Q.reference_counts_for_child(child.where("false"), checks).collect()}
+    assert empty == {("first", 0, 0, 0, 0), ("second", 0, 0, 0, 0)}
+
+
+def test_every_broken_rule_of_a_status_is_named(spark):
+    now, minute = dt.datetime(2026, 3, 2, 12), lambda m: dt.datetime(2026, 3, 2, 12) + dt.timedelta(minutes=m)
+    flights = [
+        ("kept", "Boarding", "SYD", "MEL", minute(1), minute(61)), ("late", "Boarding", "SYD", "MEL", minute(31), minute(90)),
+        ("inbound", "Boarding", "MEL", "SYD", minute(30), minute(90)), ("odd", "boarding", None, None, None, None), ("none", None, "SYD", "MEL", None, None),
+        ("landed", "Landed", "SYD", "MEL", minute(-60), minute(1)), ("on the way", "En Route", "MEL", "SYD", minute(-59), None),
+        ("no departure", "Delayed", "SYD", None, None, minute(200)), ("cancelled", "Cancelled", "SYD", "SYD", minute(5), minute(5 + 12 * 60)),
+    ]
+    frame = spark.createDataFrame(
+        [(*f, now) for f in flights],
+        "Flight_ID string, Flight_Status string, Departure_airport string, Destination_airport string, Departure_Time timestamp_ntz, Arrival_Time timestamp_ntz, now timestamp_ntz")
+    broken = {(r.Flight_ID, r.rule) for r in R.flight_rule_violations(frame).collect()}
+    assert broken == {
+        ("late", "departure"), ("late", "arrival"), ("inbound", "route"), ("odd", "status"), ("none", "status"), ("landed", "arrival"),
+        ("on the way", "departure"), ("on the way", "arrival"), ("no departure", "departure"), ("no departure", "arrival"), ("cancelled", "route"),
+    }
+    flagged = R.check_flight_rules(frame).where("NOT (status_known AND route_ok AND times_ok)").collect()
+    assert {r.Flight_ID for r in flagged} == {f for f, _ in broken}
+
+
+def test_report_has_every_flight_once(spark):
+    frame = spark.createDataFrame
+    flights = frame(
+        [("F1", "Landed", "AC1", "SYD", "MEL"), ("F2", None, "AC2", "TWO", None), ("F3", "Delayed", None, "XXX", "MEL")],
+        "Flight_ID string, Flight_Status string, Aircraft_ID string, Departure_airport string, Destination_airport string",
+    ).selectExpr("*", "CAST(NULL AS timestamp_ntz) AS Departure_Time", "CAST(NULL AS timestamp_ntz) AS Arrival_Time")
+    airports = frame([("SYD", "Sydney", None), ("SYD", "Sydney", None), ("MEL", "Melbourne ", "AU"), ("TWO", "A", "AU"), ("TWO", "A", None)], "Airport_Code string, Airport_Name string, Country string")
+    report = R.flight_report(
+        flights, frame([("F1",), ("F1",), ("F9",)], "Flight_ID string"), frame([("AC1", "Line", "M1"), ("AC2", None, "M9")], "Aircraft_ID string, Airline_Name string, Model_ID string"),
+        frame([("M1", 200)], "Model_ID string, seats_qty int"), airports)
+    got = {(r.Flight_ID, r.Airline_Name, r.Model_ID, r.seats_qty, r.Departure_Name, r.Departure_Country, r.Destination_Name, r.tickets) for r in report.collect()}
+    assert got == {("F1", "Line", "M1", 200, "Sydney", None, "Melbourne ", 2), ("F2", None, "M9", None, None, None, None, 0), ("F3", None, None, None, None, None, "Melbourne ", 0)}
