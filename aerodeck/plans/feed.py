@@ -132,15 +132,19 @@ FROM (SELECT *, CASE WHEN is_object THEN payload END AS obj FROM (
 ROUTE_FEED_MESSAGES_SQL = f"SELECT msg_id, is_object, to_flights, to_tickets FROM ({ROUTED_MESSAGES_SQL}) r"
 
 
-def _time(field: str) -> str:
-    t = f"(obj->>'$.{field}')"
+def parsed_time(text: str) -> str:
+    """SQL for the time that a text stands for."""
     return (
-        f"CASE WHEN json_type(obj, '$.{field}') = 'VARCHAR' AND regexp_full_match({t}, "
+        f"CASE WHEN regexp_full_match({text}, "
         f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?|T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})') "
-        f"THEN try_strptime(replace({t}, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END"
+        f"THEN try_strptime(replace({text}, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END"
     )
 
 
+def _time(field: str) -> str:
+    return f"CASE WHEN json_type(obj, '$.{field}') = 'VARCHAR' THEN {parsed_time(f'(obj->>{chr(39)}$.{field}{chr(39)})')} END"
+
+
 DECODE_FLIGHT_MESSAGES_SQL = f"""
 SELECT msg_id, publish_time,
        obj->>'$.Flight_ID' AS Flight_ID, obj->>'$.Flight_Status' AS Flight_Status,

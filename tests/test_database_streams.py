@@ -6,8 +6,7 @@ import datetime as dt
 
 from aerodeck import schemas
 from aerodeck.operators import feed as FD
-from aerodeck.plans.database import embedded_database
-from aerodeck.sources.database import read_table
+from aerodeck.sources.database import embedded_database, read_table
 from aerodeck.sources.streams import publish_topic, read_topic
 from aerodeck.sources.tables import stream_input
 from aerodeck.streaming.database import TopicIngest, flights_to_database

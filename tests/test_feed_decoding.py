@@ -206,3 +206,17 @@ def test_raw_time_only_for_json_strings(spark, scratch):
         f"{scratch}/flight_feed.parquet")
     got = {r.field: (r.raw, r.ts) for r in normalize_flight_times(spark, scratch).collect()}
     assert got == {"Departure_Time": ("2026-03-02T10:00", None), "Arrival_Time": (None, None)}
+
+
+def test_numbers_are_written_as_decimals(spark):
+    from aerodeck.streaming.reports import decode_legacy
+
+    numbers = {"12.50": "12.5", "1e5": "100000.0", "1e7": "10000000.0", "-1.25E8": "-125000000.0", "0.00025": "0.00025", "12345678901234567890": "12345678901234567890",
+               "0.1": "0.1", "123456789.125": "123456789.125", '"1.0E7"': "1.0E7", '"1.50"': "1.50", "true": "true", "null": None}
+    rows = [(i, dt.datetime(2026, 3, 2), f'{{"Flight_Status": "x", "Flight_ID": {n}, "departure_time": "2026-03-02 10:00"}}') for i, n in enumerate(numbers)]
+    frame = spark.createDataFrame(rows, "msg_id long, publish_time timestamp_ntz, payload string")
+    expected = dict(enumerate(numbers.values()))
+    assert {r.msg_id: r.Flight_ID for r in FD.Feed(frame).flight_messages.collect()} == expected
+    legacy = decode_legacy(frame).collect()
+    assert {r.msg_id: r.Flight_ID for r in legacy} == expected
+    assert {r.Departure_Time for r in legacy} == {dt.datetime(2026, 3, 2, 10)}  # legacy keys match in any case

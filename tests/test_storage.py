@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 import pytest
+from pyspark.sql import functions as F
 
 from aerodeck import schemas
 from aerodeck.plans import adhoc
 from aerodeck.sources import jdbc as JD
 from aerodeck.sources.csv import csv_load_table, csv_scan, csv_sink
+from aerodeck.sources.database import embedded_database, read_slices
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, scratch):
@@ -36,26 +36,34 @@ def test_csv_load_by_position_casts_whole_numbers(spark, scratch):
     assert out["Big"].seats_qty is None and out["Big"].crew_seats_qty is None
 
 
-@pytest.fixture()
-def database(spark):
-    url, props = JD.derby_url(f"t{uuid.uuid4().hex[:10]}"), dict(JD.DERBY_PROPERTIES)
-    JD.create_table(spark, url, "Ticket", JD.TICKET_DDL, props)
-    return url, props
-
-
-def test_database_slices_read_every_row_once(spark, database):
-    url, props = database
-    rows = [(f"P{i}", "AAA", seat, f"F{i % 7}") for i, seat in enumerate([-3, 0, 1, 5, 99, 100, 101, 5000, 7, 7])]
-    df = spark.createDataFrame(rows, schemas.TICKET)
-    JD.append_new_rows(spark, df, url, "Ticket", schemas.KEYS["Ticket"], props)
-    JD.append_new_rows(spark, df, url, "Ticket", schemas.KEYS["Ticket"], props)  # retried write adds nothing
-    whole = sorted(map(tuple, JD.with_types(JD.jdbc_scan(spark, url, "Ticket", props), schemas.TICKET).collect()))
+def test_plain_appends_and_bounded_slices_read_every_row_once(spark):
+    database = embedded_database()
+    rows = [(f"P{i}", "AAA", seat, f"F{i % 7}") for i, seat in enumerate([-3, 0, 1, 5, 99, 100, 101, 5000, 7, 7, None])]
+    JD.jdbc_sink(spark.createDataFrame(rows, schemas.TICKET), database.url, "Seats", database.properties)
+    whole = sorted(map(tuple, JD.with_types(JD.jdbc_scan(spark, database.url, "Seats", database.properties), schemas.TICKET).collect()))
     assert whole == sorted(rows)
     for slices, lo, hi in [(1, 0, 10), (3, 1, 100), (8, 50, 60), (5, 1000, 2000)]:
-        part = JD.jdbc_scan(spark, url, "Ticket", props, "Seat_No", lo, hi, slices)
+        part = JD.jdbc_scan(spark, database.url, "Seats", database.properties, "Seat_No", lo, hi, slices)
         assert sorted(map(tuple, JD.with_types(part, schemas.TICKET).collect())) == whole
 
 
+def test_slices_of_a_skewed_column_have_like_size(spark):
+    # Made-up seats: nine of ten rows lie in a hundredth of the range, 50 have none.
+    database = embedded_database()
+    seats = [i % 100 for i in range(4500)] + [i * 20 for i in range(450)] + [None] * 50
+    rows = spark.createDataFrame([(f"P{i}", seat) for i, seat in enumerate(seats)], "id string, seat int")
+    JD.jdbc_sink(rows, database.url, "Seats", database.properties)
+    for slices in (1, 4, 7):
+        parts = read_slices(spark, database, "Seats", rows.schema, "seat", slices)
+        assert sorted(map(tuple, parts.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+        sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == slices and max(sizes) < 1.25 * 5000 / slices and min(sizes) > 0.75 * 5000 / slices
+    JD.jdbc_sink(rows.where("false"), database.url, "Nobody", database.properties)
+    assert read_slices(spark, database, "Nobody", rows.schema, "seat", 3).count() == 0
+    JD.jdbc_sink(spark.range(50).selectExpr("'x' AS id", "5 AS seat"), database.url, "One", database.properties)
+    assert read_slices(spark, database, "One", rows.schema, "seat", 3).count() == 50
+
+
 def test_adhoc_select_insert_delete(spark, scratch):
     air = spark.createDataFrame([("A1", "Air A", "M1", None), ("A2", "Air B", "M1", None)], schemas.AIRCRAFT)
     staff = spark.createDataFrame([("P1", "AAA", 5, "Air A"), ("P2", "AAA", 20, "Air B"), ("P3", "AAA", None, "Air B")], schemas.STAFF)
