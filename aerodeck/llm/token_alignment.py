@@ -44,7 +44,7 @@ WINDOW, BATCH, REMEMBERED = 1 << 20, 2 << 20, 400_000
 #: Bits of a pair that hold the second id.
 ID_BITS = 24
 #: What a block of documents holds at most: documents, and distinct words of documents from which it is closed.
-BLOCK_DOCUMENTS, BLOCK_WORDS = 1 << 16, 1_500_000
+BLOCK_DOCUMENTS, BLOCK_WORDS = 1 << 16, 400_000
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
