@@ -76,11 +76,11 @@ def flight_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ticket_messages(parsed: DataFrame, keep_payload: bool = False) -> DataFrame:
+def ticket_messages(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every ticket-routed message decoded, with the seat as an integer.
 
     ``seat_invalid`` marks a present, non-null seat that is not a whole
-    number in the 32-bit range. ``keep_payload`` adds the raw payload.
+    number in the 32-bit range. The columns in ``keep`` pass through.
     """
     m = F.col("m")
     seat = J.seat_number(F.col("payload"), m["Seat_No"])
@@ -91,7 +91,7 @@ def ticket_messages(parsed: DataFrame, keep_payload: bool = False) -> DataFrame:
         seat.alias("Seat_No"),
         (m["Seat_No"].isNotNull() & seat.isNull()).alias("seat_invalid"),
         J.field_text(F.col("payload"), m, "Flight_ID").alias("Flight_ID"),
-        *(["payload"] if keep_payload else []),
+        *(keep or []),
     )
 
 

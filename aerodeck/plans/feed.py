@@ -286,3 +286,13 @@ UNION ALL SELECT 'flights_landed', count(*) FROM ({INGEST_FEED_FLIGHTS_SQL}) f
 UNION ALL SELECT 'tickets_landed', count(*) FROM ({INGEST_FEED_TICKETS_SQL}) t
 UNION ALL SELECT 'rejected', count(*) FROM ({INGEST_FEED_REJECTS_SQL}) j
 """
+
+CLOSE_PASSENGER_LISTS_SQL = f"""
+WITH m AS (SELECT * FROM ({DECODE_TICKET_MESSAGES_SQL}) t WHERE Flight_ID IS NOT NULL),
+g AS (SELECT *, coalesce(publish_time - lag(publish_time) OVER w > INTERVAL 30 MINUTE, true) AS begins FROM m
+      WINDOW w AS (PARTITION BY Flight_ID ORDER BY publish_time, msg_id)),
+n AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY Flight_ID ORDER BY publish_time, msg_id) AS list FROM g)
+SELECT Flight_ID, min(publish_time) AS opened, max(publish_time) AS closed, count(*) AS messages,
+       count(DISTINCT (Passport_No, Citizenship)) FILTER (WHERE Passport_No IS NOT NULL) AS passengers
+FROM n GROUP BY Flight_ID, list
+"""
