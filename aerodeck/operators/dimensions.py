@@ -1,9 +1,8 @@
 """Dimension builds from the raw airport, runway and country lists.
 
-The steps mirror the cleaning scripts of an airport-operations project,
-but run as one lazy plan: filter the airport list, count runways per
-airport, attach the counts, conform to the Airport table. The raw lists are
-dimension-sized; joins against them are broadcast after a size check.
+All steps are one lazy plan: filter the airport list, count runways per
+airport, attach the counts, conform to the Airport table. Spark picks the joins
+by the size of the lists.
 """
 
 from __future__ import annotations
