@@ -11,8 +11,8 @@ brackets included, and concatenated objects. The field values
 come from the same strict ``from_json``.
 
 Field values are decoded as text: a JSON string as is, a whole number with all
-its digits, any other number as the shortest decimal for its 64-bit value
-(``12.50`` gives 12.5, ``1e7`` gives 10000000.0), ``null`` or a missing key as
+its digits, any other number as the shortest text for its 64-bit value (``12.50``
+gives 12.5, from ten million on with an exponent), ``null`` or a missing key as
 null. Duplicate keys keep the last value. Key names match exactly (case matters).
 """
 
@@ -57,26 +57,11 @@ def has_key(keys: Column, key: str) -> Column:
 def decode_text_fields(payload: Column, fields: list[str]) -> Column:
     """A struct of the named fields, each decoded as text, plus the corrupt-record field.
 
-    Use the fields only where ``is_single_object`` holds, and read those that may
-    hold numbers with ``field_text``.
+    Use the fields only where ``is_single_object`` holds.
     """
     return F.from_json(payload, text_schema([*fields, BAD]), STRICT_WITH_BAD)
 
 
-def field_text(payload: Column, decoded: Column, name: str) -> Column:
-    """A field of ``decode_text_fields``, with large and small numbers written without an exponent.
-
-    Only text that looks like such a number is decoded again, as a string may
-    look the same.
-    """
-    text = decoded[name]
-    number = F.from_json(payload, T.StructType([T.StructField(name, T.DoubleType())]), STRICT).getField(name)
-    digits = F.regexp_replace(number.cast("decimal(38,21)").cast("string"), r"0+\z", "")
-    exponent = text.contains(".") & text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+\z")
-    plain = F.when((F.abs(number) >= 1e-4) & (F.abs(number) < 1e16), F.regexp_replace(digits, r"\.\z", ".0"))
-    return F.when(exponent, F.coalesce(plain, text)).otherwise(text)
-
-
 def key_ignoring_case(keys: Column, name: str) -> Column:
     """The first key equal to ``name`` ignoring case, or null."""
     return F.get(F.filter(keys, lambda k: F.lower(k) == name.lower()), 0)

@@ -70,7 +70,7 @@ def flight_messages(parsed: DataFrame) -> DataFrame:
     return parsed.filter("to_flights").select(
         "msg_id",
         "publish_time",
-        *[J.field_text(F.col("payload"), m, c).alias(c) for c in FLIGHT_FIELDS[:5]],
+        *[m[c].alias(c) for c in FLIGHT_FIELDS[:5]],
         parse_flight_time(m["Departure_Time"]).alias("Departure_Time"),
         parse_flight_time(m["Arrival_Time"]).alias("Arrival_Time"),
     )
@@ -87,10 +87,10 @@ def ticket_messages(parsed: DataFrame, keep: list[str] | None = None) -> DataFra
     return parsed.filter("to_tickets").select(
         "msg_id",
         "publish_time",
-        *[J.field_text(F.col("payload"), m, c).alias(c) for c in TICKET_FIELDS[:2]],
+        *[m[c].alias(c) for c in TICKET_FIELDS[:2]],
         seat.alias("Seat_No"),
         (m["Seat_No"].isNotNull() & seat.isNull()).alias("seat_invalid"),
-        J.field_text(F.col("payload"), m, "Flight_ID").alias("Flight_ID"),
+        m["Flight_ID"].alias("Flight_ID"),
         *(keep or []),
     )
 
@@ -195,15 +195,14 @@ def landing_rows(parsed: DataFrame) -> DataFrame:
         lambda r: F.struct(F.lit("Rejected").alias("table_name"), r["route"].alias("route"), r["reason"].alias("reason")),
     )
     landed = F.array_compact(F.array(F.when(F.col("to_flights"), land("Flight")), F.when(F.col("to_tickets"), land("Ticket"))))
-    text = lambda c: J.field_text(F.col("payload"), m, c)
     rows = parsed.select("*", F.inline(F.concat(landed, refused)))
     flight, ticket, rejected = (F.col("table_name") == t for t in ("Flight", "Ticket", "Rejected"))
     return rows.select(
         "table_name",
-        F.when(~rejected, text("Flight_ID")).alias("Flight_ID"),
-        *[F.when(flight, text(c)).alias(c) for c in FLIGHT_FIELDS[1:5]],
+        F.when(~rejected, m["Flight_ID"]).alias("Flight_ID"),
+        *[F.when(flight, m[c]).alias(c) for c in FLIGHT_FIELDS[1:5]],
         *[F.when(flight, parse_flight_time(m[c])).alias(c) for c in FLIGHT_FIELDS[5:]],
-        *[F.when(ticket, text(c)).alias(c) for c in TICKET_FIELDS[:2]],
+        *[F.when(ticket, m[c]).alias(c) for c in TICKET_FIELDS[:2]],
         F.when(ticket, seat).alias("Seat_No"),
         "route", "reason", F.when(rejected, F.col("payload")).alias("payload"),
     )
