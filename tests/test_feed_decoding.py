@@ -7,6 +7,7 @@ import json
 import re
 
 from aerodeck.operators import feed as FD
+from aerodeck.plans.quality import check_flight_columns, check_ticket_columns
 
 # Made-up messages for the test, including malformed and oddly shaped ones.
 PAYLOADS = [
@@ -220,3 +221,23 @@ def test_numbers_are_written_as_decimals(spark):
     legacy = decode_legacy(frame).collect()
     assert {r.msg_id: r.Flight_ID for r in legacy} == expected
     assert {r.Departure_Time for r in legacy} == {dt.datetime(2026, 3, 2, 10)}  # legacy keys match in any case
+
+
+def test_payload_is_one_whole_object_with_the_key(spark):
+    # Made-up payloads for the test: closing brackets that end an array early, and a key written with an escape.
+    cases = {
+        '{"Passport_No": "A"}]} {"b": [1': False, '{"Passport_No": "A"}]': False, '{"Passport_No": "A"},0]}': False,
+        '{"Passport_No": "A"}, {"Passport_No": "B"}': False, '[{"Passport_No": "A"}]': False,
+        ' {"Passport_No": "A", "seats": [1, 2]} ': True, '{"Passport\\u005fNo": null}': True, '{"Passport_No": null}': True,
+        '{"note": "Passport_No", "seat": "\\u0041"}': False,
+    }
+    rows = [(i, dt.datetime(2026, 3, 2), p) for i, p in enumerate(cases)]
+    feed = FD.Feed(spark.createDataFrame(rows, "msg_id long, publish_time timestamp_ntz, payload string"))
+    assert {r.msg_id for r in feed.ticket_messages.collect()} == {i for i, routed in enumerate(cases.values()) if routed}
+
+
+def test_column_checks_parse_each_payload_once(spark, scratch):
+    _feed(spark).write.parquet(f"{scratch}/flight_feed.parquet")
+    for check in (check_ticket_columns, check_flight_columns):
+        plan = check(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("(columnNameOfCorruptRecord,_malformed)") == 1
